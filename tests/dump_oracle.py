@@ -70,3 +70,54 @@ def frame(lines: list[tuple[str, int, str]]) -> list[dict]:
     for r in out:
         r.pop("start", None)
     return out
+
+
+# --------------------------------------------------------------------------- parse
+
+_XML_FIVE = {"amp", "lt", "gt", "quot", "apos"}
+_NAMED = re.compile(r"&([A-Za-z][A-Za-z0-9]*);")
+_KEY = re.compile(r"^<\w+\b[^>]*?\skey\s*=\s*(?:\"([^\"]*)\"|'([^']*)')", re.S)
+_FIELDS = ("author", "editor", "year", "month", "journal", "booktitle")
+
+
+def parse(record: dict, entities: dict[str, int]) -> dict:
+    """Parse one framed record the slow way: reason, or the typed fields."""
+    import xml.etree.ElementTree as ET
+
+    out = dict(record)
+    if not record["complete"]:
+        out["reason"] = "truncated"
+        return out
+    xml = record["xml"]
+    for name in _NAMED.findall(xml):
+        if name not in _XML_FIVE and name not in entities:
+            out["reason"] = "malformed"
+            return out
+    resolved = _NAMED.sub(lambda m: f"&#{entities[m.group(1)]};" if m.group(1) in entities else m.group(0), xml)
+    try:
+        root = ET.fromstring(resolved)
+    except ET.ParseError:
+        out["reason"] = "malformed"
+        return out
+    if root.get("key") is None:
+        out["reason"] = "missing_key"
+        return out
+    out["reason"] = None
+    out["pub_key"] = root.get("key")
+    for f in _FIELDS:
+        out[f + "s"] = ["".join(e.itertext()) for e in root.findall(f)]
+    titles = root.findall("title")
+    out["title"] = _inner_source(resolved, titles[0]) if titles else None
+    return out
+
+
+def _inner_source(resolved: str, element) -> str:
+    """Content of an element with inner markup kept as text and entities resolved once."""
+    import html
+
+    if len(element) == 0:
+        return element.text or ""
+    start = resolved.index("<title")
+    start = resolved.index(">", start) + 1
+    end = resolved.index("</title", start)
+    return html.unescape(resolved[start:end])
