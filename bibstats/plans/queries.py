@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bibstats.operators import authors, coauthors, contributors, histograms
-from bibstats.sources.tables import read_publications
+from bibstats.operators import authors, coauthors, contributors, histograms, versions
+from bibstats.session import run_folder
+from bibstats.sources.tables import read_publications, read_record_updates
 
 YEARS = ("1991", "1993")
 JOURNALS = ("Archive of Open Preprints",)
@@ -234,3 +235,37 @@ def filter_by_year_journal_month(spark: SparkSession, base_dir: str) -> DataFram
     """Kept rows of the configured years, journals OR months."""
     f = histograms.filter_publications(_pubs(spark, base_dir), years=YEARS, journals=JOURNALS, months=MONTHS)
     return f.select("pub_key", "pub_type", "n_authors")
+
+
+# --------------------------------------------------------------------------- versions and the change feed
+
+
+def publication_validation_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows breaking each data-quality rule."""
+    return versions.validation_report(read_publications(spark, base_dir))
+
+
+def duplicate_publication_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keys on two or more rows, with distinct versions and mdate range."""
+    return versions.duplicate_keys(read_publications(spark, base_dir))
+
+
+def latest_publication_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One current row per key, written as a table; returns the written table."""
+    out = run_folder(spark, "latest-versions")
+    versions.latest_versions(read_publications(spark, base_dir)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def apply_record_updates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The publications after the change feed, written as a table; returns the written table."""
+    out = run_folder(spark, "merged")
+    merged = versions.merge_updates(read_publications(spark, base_dir), read_record_updates(spark, base_dir))
+    merged.write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def updated_team_size_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Team-size histogram of the merged state."""
+    merged = versions.merge_updates(read_publications(spark, base_dir), read_record_updates(spark, base_dir))
+    return histograms.team_size_histogram(contributors.with_contributors(merged))
