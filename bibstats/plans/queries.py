@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bibstats.operators import authors, coauthors, contributors, histograms, versions
+from bibstats.operators import authors, coauthors, contributors, histograms, model, sketches, versions
 from bibstats.session import run_folder
+from bibstats.sources import reports
 from bibstats.sources.tables import read_publications, read_record_updates
 
 YEARS = ("1991", "1993")
@@ -269,3 +270,43 @@ def updated_team_size_histogram(spark: SparkSession, base_dir: str) -> DataFrame
     """Team-size histogram of the merged state."""
     merged = versions.merge_updates(read_publications(spark, base_dir), read_record_updates(spark, base_dir))
     return histograms.team_size_histogram(contributors.with_contributors(merged))
+
+
+# --------------------------------------------------------------------------- sketches, model and exports
+
+
+def approx_distinct_authors_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct normalised names per year."""
+    return sketches.approx_distinct_authors_by_year(_pubs(spark, base_dir))
+
+
+def approx_author_team_size_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile team size per normalised name."""
+    return sketches.approx_author_team_size_quantiles(_pubs(spark, base_dir))
+
+
+def heavy_hitter_authors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Normalised names holding a noticeable share of all authorships."""
+    return sketches.heavy_hitter_authors(_pubs(spark, base_dir))
+
+
+def team_size_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Team-size model trained before 2020 and evaluated per later year."""
+    return model.evaluate_team_size_model(_pubs(spark, base_dir))
+
+
+def tsv_report_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The team-size histogram written as tab-separated lines, then read back as ``line``."""
+    out = run_folder(spark, "tsv-export")
+    reports.write_histogram(histograms.team_size_histogram(_pubs(spark, base_dir)), out)
+    return reports.read_lines(spark, out)
+
+
+BINNED_CSV_SCHEMA = "bin string, lower int, upper int, n_publications bigint"
+
+
+def csv_report_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The binned team-size histogram written as one CSV file with header, then read back."""
+    out = run_folder(spark, "csv-export")
+    reports.write_csv(histograms.binned_team_size_histogram(_pubs(spark, base_dir)).orderBy("lower"), out)
+    return reports.read_csv(spark, out, BINNED_CSV_SCHEMA).orderBy("lower")
