@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bibstats.operators import authors, coauthors, contributors, histograms, model, sketches, versions
+from bibstats.operators import authors, coauthors, contributors, graph, histograms, model, sketches, versions
 from bibstats.session import run_folder
 from bibstats.sources import reports
 from bibstats.sources.tables import read_publications, read_record_updates
@@ -310,3 +310,21 @@ def csv_report_export(spark: SparkSession, base_dir: str) -> DataFrame:
     out = run_folder(spark, "csv-export")
     reports.write_csv(histograms.binned_team_size_histogram(_pubs(spark, base_dir)).orderBy("lower"), out)
     return reports.read_csv(spark, out, BINNED_CSV_SCHEMA).orderBy("lower")
+
+
+# --------------------------------------------------------------------------- co-author network
+
+
+def coauthor_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Connected groups of the co-author network."""
+    return graph.connected_components(_pubs(spark, base_dir))
+
+
+def collaboration_distance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Co-author hops from the most prolific name."""
+    return graph.collaboration_distance(_pubs(spark, base_dir))
+
+
+def coauthor_rank(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Random-walk centrality in the weighted co-author network."""
+    return graph.coauthor_rank(_pubs(spark, base_dir))
