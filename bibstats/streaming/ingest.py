@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bibstats.sources import dump
+from bibstats.sources.reports import path_exists
 from bibstats.streaming.feed import stream_path
 
 LINES_SCHEMA = "file_name string, line_no bigint, text string"
@@ -63,6 +64,18 @@ def incremental_dump_ingest(
     )
 
 
-def read_ingested(spark: SparkSession, table: str) -> DataFrame:
-    """An ingested table without its batch column."""
-    return spark.read.parquet(table).drop("batch_id")
+def _parsed_schemas(spark: SparkSession) -> dict[str, object]:
+    parsed = dump.parse_dump(spark.createDataFrame([], LINES_SCHEMA))
+    return {"publications": dump.accepted(parsed).schema, "quarantine": dump.rejected(parsed).schema}
+
+
+def read_ingested(spark: SparkSession, table: str, kind: str = "publications") -> DataFrame:
+    """An ingested table (``kind`` publications or quarantine) without its batch column.
+
+    Read with the parser's schema, so a table whose batches held no rows is
+    simply empty.
+    """
+    schema = _parsed_schemas(spark)[kind]
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(table).select(*schema.fieldNames())
