@@ -241,7 +241,10 @@ def record_bounds(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> D
     end tag, and complete (false when the file ends first; the end columns are
     then NULL).
     """
-    events = tag_events(lines, block_lines)
+    # The tag events feed both the block prefix scan and the labelling; staging
+    # them once (about two rows per record) spares a second regex pass over the text.
+    checkpoint_root(lines.sparkSession)
+    events = tag_events(lines, block_lines).checkpoint()
     entry = block_entry_states(events)
     labelled = (
         events.join(entry, ["file_name", "block"])
