@@ -30,6 +30,39 @@ def _stats(value: str = "n_authors") -> list[Column]:
     ]
 
 
+def team_size_stats(rows: DataFrame, keys: list[str], value: str = "n_authors") -> DataFrame:
+    """``keys`` plus min_size, max_size, mean_size and exact median_size of ``value``.
+
+    Team sizes are small integers, so the rows are first counted per (keys,
+    value), a hash aggregate with a partial phase. The median then comes from
+    running counts over each key's distinct values, at most a few hundred rows
+    per key however many rows the key holds: the middle positions
+    (n-1) div 2 and n div 2 fall in the value whose running count first passes
+    them, and the median averages those two values.
+    """
+    counts = rows.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    upto = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ran = counts.select(
+        *keys,
+        value,
+        "_c",
+        F.sum("_c").over(upto).alias("_hi"),
+        F.sum("_c").over(Window.partitionBy(*keys)).alias("_n"),
+    )
+
+    def at(pos: Column) -> Column:
+        return F.max(F.when((F.col("_hi") - F.col("_c") <= pos) & (pos < F.col("_hi")), F.col(value)))
+
+    lo = F.floor((F.col("_n") - 1) / 2)
+    hi = F.floor(F.col("_n") / 2)
+    return ran.groupBy(*keys).agg(
+        F.min(value).cast("int").alias("min_size"),
+        F.max(value).cast("int").alias("max_size"),
+        (F.sum(F.col(value) * F.col("_c")) / F.sum("_c")).cast("double").alias("mean_size"),
+        ((at(lo) + at(hi)) / 2).cast("double").alias("median_size"),
+    )
+
+
 def credited_authorships(pubs: DataFrame, *keep: str, normalize: bool = False) -> DataFrame:
     """Authorship rows of ``with_contributors`` rows with their credit."""
     auth = with_credit(authorships(pubs, *keep))
@@ -53,11 +86,7 @@ def author_team_stats(pubs: DataFrame, years: Iterable[object] | None = None) ->
     With ``years``, only rows with any listed year take part, the years pooled.
     """
     src = pubs.where(values_match("years", years)) if years is not None else pubs
-    return (
-        credited_authorships(src, normalize=True)
-        .groupBy("author")
-        .agg(*_stats())
-    )
+    return team_size_stats(authorships(src).withColumn("author", normalize_name("author")), ["author"])
 
 
 def author_team_size_counts(pubs: DataFrame) -> DataFrame:
