@@ -1,10 +1,9 @@
 """Named reports over a folder of bibliography tables.
 
 Each function takes ``(spark, base_dir)``, reads the tables it needs from
-``base_dir`` and returns the report as a lazy DataFrame. The default
-parameters are the ones the original batch jobs were configured with: years
-1991 and 1993, the journal ``Archive of Open Preprints`` and the months June,
-May and September.
+``base_dir`` and returns the report as a lazy DataFrame. The default filter
+parameters are the standard report configuration: years 1991 and 1993, the
+journal ``Archive of Open Preprints`` and the months June, May and September.
 """
 
 from __future__ import annotations
