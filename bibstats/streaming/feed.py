@@ -101,13 +101,30 @@ def _start(df: DataFrame, checkpoint: str, trigger: dict | None, mode: str = "ap
 # --------------------------------------------------------------------------- landing and quarantine
 
 
-def land_changes(feed: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Append every distinct change to ``table`` exactly once.
-
-    The de-duplication state holds one entry per update_id seen, spread over
-    the shuffle partitions; use the RocksDB state store when it outgrows memory.
+def distinct_changes(feed: DataFrame, redelivery_window: str | None = None) -> DataFrame:
+    """The feed with redelivered changes (repeated update_id) dropped.
+
+    By default the de-duplication state keeps one entry per update_id ever
+    seen, spread over the shuffle partitions; use the RocksDB state store when
+    it outgrows memory. When a deployment knows that redeliveries arrive within
+    ``redelivery_window`` (e.g. ``"7 days"``) of the first delivery's
+    received_at, the state is kept only that long, bounding it by the feed's
+    rate instead of its history.
     """
-    landed = feed.dropDuplicates(["update_id"])
+    if redelivery_window is None:
+        return feed.dropDuplicates(["update_id"])
+    return feed.withWatermark("received_at", redelivery_window).dropDuplicatesWithinWatermark(["update_id"])
+
+
+def land_changes(
+    feed: DataFrame,
+    table: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    redelivery_window: str | None = None,
+) -> StreamingQuery:
+    """Append every distinct change to ``table`` exactly once."""
+    landed = distinct_changes(feed, redelivery_window)
     return _start(landed, checkpoint, trigger).format("parquet").start(table)
 
 

@@ -60,6 +60,18 @@ def test_landing_and_quarantine_are_exactly_once(spark, odd_dir, tmp_path, rever
     assert diff(late, odd_dir, reference_sql("stream_late_update_quarantine")) is None
 
 
+def test_landing_with_a_redelivery_window(spark, odd_dir, tmp_path):
+    feed_dir, out = tmp_path / "feed", str(tmp_path)
+
+    def run():
+        q = fs.land_changes(_feed(spark, feed_dir), f"{out}/landed", f"{out}/ck", redelivery_window="30 days")
+        q.awaitTermination()
+
+    _arrive_and_run(_feed_pieces(odd_dir), feed_dir, run)
+    landed = spark.read.schema(fs.FEED_SCHEMA).parquet(f"{out}/landed")
+    assert diff(landed, odd_dir, reference_sql("stream_deduplicated_updates")) is None
+
+
 def test_daily_counts_emit_final_days_then_close(spark, odd_dir, tmp_path):
     feed_dir, out = tmp_path / "feed", str(tmp_path)
 
