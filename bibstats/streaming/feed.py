@@ -233,7 +233,15 @@ def upsert_buckets(batch: DataFrame, table: str, key: str, buckets: int = DEFAUL
             out = merged.checkpoint()
         else:
             out = rows
-        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table)
+        # One task per bucket, so each touched bucket gets one new file per batch
+        # rather than one from every task of the batch.
+        (
+            out.repartition(F.col("bucket"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket")
+            .parquet(table)
+        )
     finally:
         rows.unpersist()
 
