@@ -299,8 +299,9 @@ def _retract(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) ->
     for pdf in batches:
         if pdf.empty:
             continue
-        top = pdf.sort_values(["changed_us", "update_id"]).iloc[-1]
-        cand = (int(top["changed_us"]), int(top["update_id"]), list(top["contributors"]))
+        changed, ids = pdf["changed_us"].to_numpy(), pdf["update_id"].to_numpy()
+        i = max(range(len(pdf)), key=lambda j: (changed[j], ids[j]))
+        cand = (int(changed[i]), int(ids[i]), list(pdf["contributors"].iloc[i]))
         if best is None or cand[:2] > best[:2]:
             best = cand
     if best is None:
