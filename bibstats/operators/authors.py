@@ -30,9 +30,13 @@ def _stats(value: str = "n_authors") -> list[Column]:
     ]
 
 
-def team_size_stats(rows: DataFrame, keys: list[str], value: str = "n_authors") -> DataFrame:
+def team_size_stats(
+    rows: DataFrame, keys: list[str], value: str = "n_authors", count_name: str | None = None
+) -> DataFrame:
     """``keys`` plus min_size, max_size, mean_size and exact median_size of ``value``.
 
+    With ``count_name``, the number of rows per key comes first among the statistics.
+
     Team sizes are small integers, so the rows are first counted per (keys,
     value), a hash aggregate with a partial phase. The median then comes from
     running counts over each key's distinct values, at most a few hundred rows
@@ -55,7 +59,9 @@ def team_size_stats(rows: DataFrame, keys: list[str], value: str = "n_authors")
 
     lo = F.floor((F.col("_n") - 1) / 2)
     hi = F.floor(F.col("_n") / 2)
+    counted = [F.sum("_c").cast("long").alias(count_name)] if count_name else []
     return ran.groupBy(*keys).agg(
+        *counted,
         F.min(value).cast("int").alias("min_size"),
         F.max(value).cast("int").alias("max_size"),
         (F.sum(F.col(value) * F.col("_c")) / F.sum("_c")).cast("double").alias("mean_size"),
@@ -181,8 +187,8 @@ def author_team_stats_by_venue(pubs: DataFrame) -> DataFrame:
 
 def author_team_stats_by_year(pubs: DataFrame) -> DataFrame:
     """author, year, n_values and statistics per normalised name and first year value."""
-    auth = credited_authorships(with_strata(pubs).where(F.col("year").isNotNull()), "year", normalize=True)
-    return auth.groupBy("author", "year").agg(F.count(F.lit(1)).alias("n_values"), *_stats())
+    auth = authorships(with_strata(pubs).where(F.col("year").isNotNull()), "year")
+    return team_size_stats(auth.withColumn("author", normalize_name("author")), ["author", "year"], count_name="n_values")
 
 
 def name_variants(pubs: DataFrame) -> DataFrame:
