@@ -5,9 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bibstats.llm import boosted_rules
+from bibstats.llm import line_dedup as shared_lines
 from bibstats.sources.tables import read_table
 
 
 def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Judge every document by fixed limits and boosted trees over its statistics."""
     return boosted_rules.quality_report(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+
+
+def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Drop the lines that several documents share from all but the first of them."""
+    return shared_lines.line_dedup_report(read_table(spark, sf_dir, "documents"))
