@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bibstats.llm import boosted_rules
+from bibstats.llm import boosted_rules, license_scan, rule_ensemble
 from bibstats.llm import line_dedup as shared_lines
 from bibstats.sources.tables import read_table
 
@@ -17,3 +17,13 @@ def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
 def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Drop the lines that several documents share from all but the first of them."""
     return shared_lines.line_dedup_report(read_table(spark, sf_dir, "documents"))
+
+
+def license_scans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Find the license statements in every document."""
+    return license_scan.scan_licenses(read_table(spark, sf_dir, "documents"))
+
+
+def quality_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score the quality of every document with a sparse rule ensemble."""
+    return rule_ensemble.classify_quality(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
