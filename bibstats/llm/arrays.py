@@ -95,3 +95,14 @@ def covered(n: int, starts: np.ndarray, size: np.ndarray | int) -> np.ndarray:
     """Which of ``n`` items lie in at least one window ``[start, start + size)``."""
     change = np.bincount(starts, minlength=n + 1) - np.bincount(starts + size, minlength=n + 1)
     return np.cumsum(change[:n]) > 0
+
+
+#: ASCII letters in lower case and all bytes of other scripts; anything else parts words.
+PLAIN = np.array([c + 32 if 65 <= c <= 90 else c for c in range(256)], np.uint8)
+PLAIN_WORD = np.isin(np.arange(256), [*b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", *range(128, 256)])
+
+
+def plain_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of a run of texts, whatever their case and punctuation, and each text's word count."""
+    starts, ends, owner = spans(PLAIN_WORD[data], offsets)
+    return span_hashes(PLAIN[data], starts, ends), np.bincount(owner, minlength=len(offsets) - 1)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bibstats.llm import boosted_rules, license_scan, rule_ensemble
+from bibstats.llm import boosted_rules, decontaminate, license_scan, packing, rule_ensemble
 from bibstats.llm import line_dedup as shared_lines
 from bibstats.sources.tables import read_table
 
@@ -27,3 +27,13 @@ def license_scans(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score the quality of every document with a sparse rule ensemble."""
     return rule_ensemble.classify_quality(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+
+
+def benchmark_decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Find the benchmark items that documents contain, up to a fifth of their words edited."""
+    return decontaminate.find_leaks(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
+def best_fit_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pack all documents into training sequences."""
+    return packing.pack_documents(read_table(spark, sf_dir, "documents"))
