@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bibstats.llm import boosted_rules, decontaminate, license_scan, packing, rule_ensemble
+from bibstats.llm import boosted_rules, decontaminate, license_scan, near_dup, packing, rule_ensemble
 from bibstats.llm import line_dedup as shared_lines
 from bibstats.sources.tables import read_table
 
@@ -37,3 +37,8 @@ def benchmark_decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 def best_fit_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pack all documents into training sequences."""
     return packing.pack_documents(read_table(spark, sf_dir, "documents"))
+
+
+def near_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group all near-duplicate documents and mark the one of each group to keep."""
+    return near_dup.near_duplicate_report(read_table(spark, sf_dir, "documents"))
