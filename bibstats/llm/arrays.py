@@ -80,6 +80,15 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mixed((sums[ends] - sums[starts]) * _power(_BASE_INVERSE, len(values) + 1)[starts])
 
 
+def rolling_hashes(values: np.ndarray, size: int) -> np.ndarray:
+    """Rabin-Karp hash of the ``size`` items from each place on, without the last mixing of ``span_hashes``."""
+    if values.dtype == np.uint8:
+        values = _BYTE_VALUES[values]
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _power(_BASE, len(values)), out=sums[1:])
+    return (sums[size:] - sums[:-size]) * _power(_BASE_INVERSE, len(values) + 1)[: max(0, len(values) - size + 1)]
+
+
 def window_starts(counts: np.ndarray, size: int) -> np.ndarray:
     """Start, in the joined sequence, of each window of ``size`` items that lies in one text.
 

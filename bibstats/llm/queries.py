@@ -4,7 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bibstats.llm import boosted_rules, decontaminate, license_scan, near_dup, packing, rule_ensemble
+from bibstats.llm import (
+    boosted_rules,
+    decontaminate,
+    license_scan,
+    near_dup,
+    packing,
+    rule_ensemble,
+    window_dedup,
+)
 from bibstats.llm import line_dedup as shared_lines
 from bibstats.sources.tables import read_table
 
@@ -42,3 +50,8 @@ def best_fit_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group all near-duplicate documents and mark the one of each group to keep."""
     return near_dup.near_duplicate_report(read_table(spark, sf_dir, "documents"))
+
+
+def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Remove passages of 35 and more words that occur more than once in the documents."""
+    return window_dedup.window_dedup_report(read_table(spark, sf_dir, "documents"))
