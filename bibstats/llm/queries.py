@@ -11,6 +11,7 @@ from bibstats.llm import (
     near_dup,
     packing,
     rule_ensemble,
+    suffix_dedup,
     window_dedup,
 )
 from bibstats.llm import line_dedup as shared_lines
@@ -55,3 +56,8 @@ def near_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Remove passages of 35 and more words that occur more than once in the documents."""
     return window_dedup.window_dedup_report(read_table(spark, sf_dir, "documents"))
+
+
+def suffix_array_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Remove every 100-byte string of the documents that occurred before."""
+    return suffix_dedup.suffix_dedup_report(read_table(spark, sf_dir, "documents"))

@@ -136,14 +136,17 @@ def run_variants(runs: DataFrame) -> DataFrame:
 
 
 def texts_with_variants(docs: DataFrame, variants: DataFrame) -> DataFrame:
-    """Texts that hold the first place of a run with variants: (doc_id, text, runs)."""
+    """Texts that hold the first place of a run with variants: (doc_id, text, runs).
+
+    Rows that agree in doc_id and text come once each, with the same runs.
+    """
     wanted = (
         variants.where("n_variants > 1")
         .select("first.doc_id", spot_tag("first.spot").alias("tag"), F.struct("anchor", "first.spot", "n_places", "n_variants").alias("run"))
         .groupBy("doc_id", "tag")
         .agg(F.collect_list("run").alias("runs"))
     )
-    return join_places(with_places(docs).dropDuplicates(["doc_id", "tag"]), wanted, "inner").select("doc_id", "text", "runs")
+    return join_places(with_places(docs), wanted, "inner").select("doc_id", "text", "runs")
 
 
 def join_places(rows: DataFrame, found: DataFrame, how: str) -> DataFrame:
