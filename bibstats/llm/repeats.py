@@ -103,6 +103,10 @@ def make_spot(start: np.ndarray, tag: np.ndarray | int, n_windows: np.ndarray |
 def repeated_runs(docs: DataFrame, windows: Windows) -> DataFrame:
     """All runs whose anchor occurs elsewhere too: (anchor, content, doc_id, spot)."""
 
+    def anchors_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in runs(batches):
+            yield batch.select(["anchor"])
+
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, tags = batch.column(0), batch.column(1).to_numpy()
@@ -118,7 +122,7 @@ def repeated_runs(docs: DataFrame, windows: Windows) -> DataFrame:
                 )
 
     found = with_places(docs).mapInArrow(runs, "anchor bigint, content bigint, doc_id bigint, spot bigint")
-    anchors = found.groupBy("anchor").count().where("count > 1").select("anchor")
+    anchors = with_places(docs).mapInArrow(anchors_only, "anchor bigint").groupBy("anchor").count().where("count > 1").select("anchor")
     return staged(found.join(staged(anchors, "repeated-anchors"), "anchor"), "repeated-runs")
 
 

@@ -11,6 +11,9 @@ import numpy as np
 
 from bibstats.llm.arrays import span_hashes
 
+#: Strings of at most so many names are not worth the passes over all buckets of a further recursion.
+SHORT = 1 << 19
+
 
 def _spread(order: np.ndarray, symbols: np.ndarray, suffixes: np.ndarray, free: np.ndarray, step: int) -> None:
     """Put suffixes, in order, into the next free places of their symbols' buckets."""
@@ -63,6 +66,27 @@ def _induce(symbols: np.ndarray, small: np.ndarray, seeds: np.ndarray, bounds: n
     return order
 
 
+def _sort_by_doubling(names: np.ndarray) -> np.ndarray:
+    """Suffix array of a short string of names, by ranking prefixes of twice the length each time."""
+    order = np.argsort(names, kind="stable")
+    slots, length = np.arange(len(order)), 1
+    ranks = np.zeros(len(order) + 1, np.int64)
+    keys = names[order]
+    while True:
+        # a rank is the first slot of its group; groups of one are done
+        new = np.concatenate(([True], keys[1:] != keys[:-1]))
+        ranks[order[slots] + 1] = np.maximum.accumulate(np.where(new, slots, 0)) + 1
+        open_slots = ~(new & np.concatenate((new[1:], [True])))
+        slots = slots[open_slots]
+        if not len(slots):
+            return order
+        tied = order[slots]
+        keys = ranks[tied + 1] * (len(order) + 1) + ranks[np.where(tied + length < len(order), tied + length + 1, 0)]
+        by_key = np.argsort(keys, kind="stable")
+        order[slots], keys = tied[by_key], keys[by_key]
+        length *= 2
+
+
 def _sort(symbols: np.ndarray) -> np.ndarray:
     """Suffix array of 16-bit symbols (which numpy sorts by radix) that end in a single 0, the smallest."""
     n = len(symbols)
@@ -89,7 +113,9 @@ def _sort(symbols: np.ndarray) -> np.ndarray:
     new = (hashes[ranked][1:] != hashes[ranked][:-1]) | (lengths[ranked][1:] != lengths[ranked][:-1])
     names = np.empty(len(leftmost), np.int64)
     names[ranked] = np.concatenate(([0], np.cumsum(new)))
-    if names.max() + 1 < len(names):
+    if names.max() + 1 < len(names) <= SHORT:
+        ranked = _sort_by_doubling(names)
+    elif names.max() + 1 < len(names):
         # two digits for a name keep the number of buckets small
         base = int(np.sqrt(names.max() + 1)) + 1
         digits = np.zeros(2 * len(names) + 1, np.uint16)
@@ -101,24 +127,43 @@ def _sort(symbols: np.ndarray) -> np.ndarray:
 
 def suffix_array(data: np.ndarray) -> np.ndarray:
     """Starts of all suffixes of a byte array in ascending order of the suffixes."""
-    _, symbols = np.unique(data, return_inverse=True)
-    return _sort(np.concatenate((symbols + 1, [0])).astype(np.uint16))[1:]
+    symbols = np.cumsum(np.bincount(data, minlength=256) > 0).astype(np.uint16)
+    return _sort(np.concatenate((symbols[data], np.zeros(1, np.uint16))))[1:]
 
 
-def permuted_common_prefixes(data: np.ndarray, order: np.ndarray, most: int) -> np.ndarray:
-    """For each suffix by its start, the bytes it shares with the suffix before it in ``order``, up to ``most``."""
-    shared = np.zeros(len(data), np.int64)
+def _common_prefixes(data: np.ndarray, suffix: np.ndarray, other: np.ndarray, most: int) -> np.ndarray:
+    """Bytes that pairs of suffixes share at their starts, up to ``most``, compared eight at a time."""
     padded = np.concatenate((data, np.zeros(most + 16, np.uint8))).astype(np.uint64)
     eight = padded[: len(data) + most + 8].copy()
     for k in range(1, 8):
         eight |= padded[k : k + len(eight)] << np.uint64(8 * k)
-    suffix, before = order[1:], order[:-1]
+    shared, going = np.full(len(suffix), most), np.arange(len(suffix))
     for k in range(0, most, 8):
-        differ = eight[suffix + k] ^ eight[before + k]
+        differ = eight[suffix[going] + k] ^ eight[other[going] + k]
         ended = differ != 0
         last = differ[ended]
-        shared[suffix[ended]] = k + np.log2((last & (~last + np.uint64(1))).astype(float)).astype(np.int64) // 8
-        suffix, before = suffix[~ended], before[~ended]
-    shared[suffix] = most
-    shared[order[1:]] = np.minimum(shared[order[1:]], len(data) - np.maximum(order[1:], order[:-1]))
-    return np.minimum(shared, most)
+        shared[going[ended]] = k + np.log2((last & (~last + np.uint64(1))).astype(float)).astype(np.int64) // 8
+        going = going[~ended]
+    return np.minimum(shared, np.minimum(most, len(data) - np.maximum(suffix, other)))
+
+
+def permuted_common_prefixes(data: np.ndarray, order: np.ndarray, most: int) -> np.ndarray:
+    """For each suffix by its start, the bytes it shares with the suffix before it in ``order``, up to ``most``.
+
+    Where the next suffix has the next neighbour, it shares one byte less, so only the last of
+    such a chain is compared.
+    """
+    n = len(data)
+    if not n:
+        return np.zeros(0, np.int64)
+    before = np.empty(n + 1, np.int64)
+    before[order[1:]] = order[:-1]
+    before[order[0]] = before[n] = -2
+    chained = (before[1:] == before[:-1] + 1) & (before[:-1] >= 0)
+    chained &= data == data[np.maximum(before[:-1], 0)]
+    ends = np.flatnonzero(~chained)
+    shared = np.zeros(len(ends), np.int64)
+    paired = before[ends] >= 0
+    shared[paired] = _common_prefixes(data, ends[paired], before[ends[paired]], most)
+    lengths = np.diff(np.concatenate(([-1], ends)))
+    return np.minimum(most, np.repeat(shared + ends, lengths) - np.arange(n))

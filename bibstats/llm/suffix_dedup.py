@@ -36,8 +36,8 @@ from bibstats.llm.tables import staged
 STRING_BYTES = 100
 #: Bytes that a shard sorts, about.
 SHARD_BYTES = 2 << 20
-#: Stretches around one anchor that a shard takes; more are compared by window hashes, which Spark can spread.
-SHARD_VARIANTS = 1000
+#: Stretches around one anchor that fit into a shard. More are compared by window hashes, which Spark can spread.
+SHARD_VARIANTS = SHARD_BYTES // (2 * STRING_BYTES)
 _PHRASE_BYTES = 24
 
 

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
+from bibstats.llm import suffix_array as suffix_array_module
 from bibstats.llm.suffix_array import permuted_common_prefixes, suffix_array
 
 
-def test_matches_sorted_suffixes():
+@pytest.mark.parametrize("short", [0, 20, suffix_array_module.SHORT])
+def test_matches_sorted_suffixes(monkeypatch, short):
+    monkeypatch.setattr(suffix_array_module, "SHORT", short)
     rng = np.random.RandomState(10)
     texts = [b"", b"a", b"aaaaaaaa", b"mississippi", b"abcabcabcabc" * 20, b"ba" * 50, bytes(range(256)) * 3]
     texts += [bytes(rng.randint(0, rng.randint(1, 6) + 1, rng.randint(1, 200)).astype(np.uint8)) for _ in range(400)]
