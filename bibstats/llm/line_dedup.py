@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bibstats.llm.tables import staged
+
 #: Shorter lines are left alone, as are lines found in fewer documents.
 MIN_CHARS = 10
 MIN_DOCS = 2
@@ -41,6 +43,8 @@ def shared_line_positions(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs:
         .agg(F.count("*").alias("n_docs"), F.min("doc").alias("keeper"))
         .where(F.col("n_docs") >= min_docs)
     )
+    # read from a table, the side of the documents can be split where one line is in very many of them
+    shared = staged(shared, "shared-lines")
     placed = lines.select("doc", F.posexplode("keys").alias("position", "key")).where("key IS NOT NULL")
     dropped = placed.join(shared, "key").where("doc != keeper")
     return dropped.groupBy("doc").agg(F.collect_list("position").alias("dropped"))

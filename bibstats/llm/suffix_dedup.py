@@ -35,9 +35,9 @@ from bibstats.llm.tables import staged
 
 STRING_BYTES = 100
 #: Bytes that a shard sorts, about.
-SHARD_BYTES = 2 << 20
+SHARD_BYTES = 1 << 20
 #: Stretches around one anchor that fit into a shard. More are compared by window hashes, which Spark can spread.
-SHARD_VARIANTS = SHARD_BYTES // (2 * STRING_BYTES)
+SHARD_VARIANTS = SHARD_BYTES // STRING_BYTES
 _PHRASE_BYTES = 24
 
 

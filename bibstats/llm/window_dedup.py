@@ -58,6 +58,7 @@ def repeated_places(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     schema = "anchor bigint, hash bigint, n_places bigint, spot bigint, doc_id bigint"
     single = staged(texts_with_variants(docs, variants).mapInArrow(window_hashes, schema), "window-hashes")
     often = single.groupBy("anchor", "hash").agg(F.sum("n_places").alias("total")).where("total > 1").select("anchor", "hash")
+    often = staged(often, "repeated-hashes")
     # the windows of runs with several places are in `copied` already
     return copied.union(single.where("n_places = 1").join(often, ["anchor", "hash"]).select("doc_id", "spot"))
 
