@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from bibstats.functions.kinds import EDITOR_KINDS
 
 # Characters U+0000 to U+0020 at either end of a name; Spark's trim() only removes spaces.
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -122,6 +122,8 @@ def collaboration_distance(pubs: DataFrame, max_rounds: int = 10_000) -> DataFra
         if frontier.isEmpty():
             break
         visited = _stage(visited.unionByName(frontier))
+    else:
+        raise RuntimeError(f"names were still being reached after {max_rounds} hops")
     return visited.select("author", F.col("distance").cast("int").alias("distance"))
 
 
@@ -181,4 +183,6 @@ def coauthor_rank(
         rank = new.select("author", "w", "r")
         if delta < tol:
             break
+    else:
+        raise RuntimeError(f"ranks did not settle in {max_rounds} rounds")
     return rank.select("author", F.col("r").alias("rank"))

@@ -46,7 +46,7 @@ def validation_report(pubs: DataFrame) -> DataFrame:
     rules = {
         "unknown_pub_type": ~F.coalesce(kind_ok, F.lit(False)),
         "no_contributors": kind_ok & (F.size(contributors_col()) == 0),
-        "missing_year": F.coalesce(F.size("years"), F.lit(0)) == 0,
+        "missing_year": F.size(F.coalesce("years", F.array().cast("array<string>"))) == 0,
         "bad_year": _any("years", lambda y: ~F.coalesce(y.rlike(_FOUR_DIGITS), F.lit(False))),
         "padded_name": _any("authors", lambda a: a.rlike(_EDGE)) | _any("editors", lambda a: a.rlike(_EDGE)),
     }
@@ -99,7 +99,7 @@ def _version_order(pubs: DataFrame) -> Column:
         F.coalesce(-F.unix_date("mdate"), F.lit(2**31 - 1)).alias("_mdate_desc"),
         F.col("title").isNull().alias("_title_null"),
         F.col("title").alias("_title"),
-        (-F.coalesce(F.size("authors"), F.lit(0))).alias("_authors_desc"),
+        (-F.size(F.coalesce("authors", F.array().cast("array<string>")))).alias("_authors_desc"),
         *[F.col(c) for c in rest],
     )
 

@@ -27,8 +27,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and staged tables.
 
     Uses the cluster's ``spark.checkpoint.dir`` (or the context's checkpoint
-    folder). Only when neither is set, as in a local run, a fresh temporary
-    folder is created and registered as the checkpoint folder.
+    folder). When neither is set, a local run gets a fresh temporary folder,
+    registered as the checkpoint folder; on a cluster, whose machines would not
+    share such a folder, this raises.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -37,6 +38,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         if current:
             sc.setCheckpointDir(current)
     if not current:
+        if not sc.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="bibstats-ckpt-")
         sc.setCheckpointDir(current)
     return current.rstrip("/")

@@ -53,10 +53,11 @@ DEFAULT_BLOCK_LINES = 65536
 
 _KIND_ALT = "|".join(RECORD_KINDS)
 # Zero-width split before every start or end tag of a record kind; whole names only.
-_SPLIT_BEFORE_TAG = rf"(?=</?(?:{_KIND_ALT})[\s/>])"
-_START_TAG = rf"^<({_KIND_ALT})(?=[\s/>])"
+# A tag's name may be the last thing on its line, with the attributes on the next.
+_SPLIT_BEFORE_TAG = rf"(?=</?(?:{_KIND_ALT})(?:[\s/>]|\z))"
+_START_TAG = rf"^<({_KIND_ALT})(?=[\s/>]|\z)"
 _END_TAG = rf"^</({_KIND_ALT})\s*>"
-_ANY_TAG = rf"</?(?:{_KIND_ALT})[\s/>]"
+_ANY_TAG = rf"</?(?:{_KIND_ALT})(?:[\s/>]|\z)"
 
 # Kind index used by the scan: 0 is "outside any record", 1..10 the record kinds.
 _KIND_INDEX = {k: i + 1 for i, k in enumerate(RECORD_KINDS)}

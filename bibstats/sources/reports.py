@@ -38,6 +38,25 @@ def _text(c: str) -> Column:
     return F.col(c).cast("string")
 
 
+def escaped(text: str | Column) -> Column:
+    """Text that stays in its field and line: backslash, tab and line breaks as \\\\, \\t, \\n and \\r."""
+    out = F.replace(text, F.lit("\\"), F.lit("\\\\"))
+    for char, name in (("\t", "t"), ("\n", "n"), ("\r", "r")):
+        out = F.replace(out, F.lit(char), F.lit("\\" + name))
+    return out
+
+
+def unescaped(text: str | Column) -> Column:
+    """The text that ``escaped`` was given."""
+
+    def restored(part: Column) -> Column:
+        for char, name in (("\t", "t"), ("\n", "n"), ("\r", "r")):
+            part = F.replace(part, F.lit("\\" + name), F.lit(char))
+        return part
+
+    return F.array_join(F.transform(F.split(text, r"\\\\", -1), restored), "\\")
+
+
 def histogram_line() -> Column:
     """``n_authors<TAB>n_publications``."""
     return F.concat(_text("n_authors"), F.lit("\t"), _text("n_publications"))
@@ -45,18 +64,18 @@ def histogram_line() -> Column:
 
 def score_line() -> Column:
     """``author<TAB>score``."""
-    return F.concat(F.col("author"), F.lit("\t"), _text("score"))
+    return F.concat(escaped("author"), F.lit("\t"), _text("score"))
 
 
 def team_stats_line() -> Column:
     """``author<TAB>min,max,mean,median``."""
     stats = F.concat_ws(",", _text("min_size"), _text("max_size"), _text("mean_size"), _text("median_size"))
-    return F.concat(F.col("author"), F.lit("\t"), stats)
+    return F.concat(escaped("author"), F.lit("\t"), stats)
 
 
 def team_size_count_line() -> Column:
     """``author,N<TAB>count``."""
-    return F.concat(F.col("author"), F.lit(","), _text("n_authors"), F.lit("\t"), _text("n_publications"))
+    return F.concat(escaped("author"), F.lit(","), _text("n_authors"), F.lit("\t"), _text("n_publications"))
 
 
 def write_histogram(df: DataFrame, path: str, mode: str = DEFAULT_MODE) -> None:
@@ -93,14 +112,14 @@ def parse_histogram_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def write_csv(df: DataFrame, path: str, mode: str = DEFAULT_MODE) -> None:
-    """One UTF-8 CSV file with a header line; fields holding a comma are quoted.
+def write_csv(df: DataFrame, path: str, mode: str = DEFAULT_MODE, single_file: bool = True) -> None:
+    """UTF-8 CSV with a header line in each file; fields holding a comma are quoted.
 
-    For small reports only: the rows are brought into one partition to make
-    one file.
+    ``single_file`` brings all rows into one task, which suits small reports. Without it
+    every task writes its own file, for reports of any size.
     """
     (
-        df.coalesce(1)
+        (df.coalesce(1) if single_file else df)
         .write.mode(mode)
         .option("header", "true")
         .option("encoding", "UTF-8")
