@@ -138,20 +138,28 @@ def verified_links(docs: DataFrame, texts: DataFrame, pairs: DataFrame, similari
 def components(links: DataFrame) -> DataFrame:
     """Connected components of ``links`` (text_id, other): the smallest text_id of each node's component as ``first``.
 
-    Every round takes the smallest label among a node's neighbours and then that label's own
-    label, until none changes.
+    Every round merges each node into the neighbour, or itself, that comes first in a new random
+    order, and keeps only links between different merged nodes. At least a quarter of the nodes
+    are expected to go each round, so later rounds cost little. The merges are then followed
+    from the last round back to the first.
     """
-    links = staged(links.union(links.select("other", "text_id")).distinct(), "near-duplicate-links")
-    labels = links.groupBy("text_id").agg(F.least("text_id", F.min("other")).alias("first"))
-    while True:
-        labels = staged(labels, "near-duplicate-labels")
-        near = links.join(labels.select(F.col("text_id").alias("other"), "first"), "other").groupBy("text_id").agg(F.min("first").alias("near"))
-        moved = labels.join(near, "text_id").select("text_id", F.col("first").alias("old"), F.least("first", "near").alias("via"))
-        jump = labels.select(F.col("text_id").alias("via"), F.col("first").alias("next"))
-        moved = staged(moved.join(jump, "via").select("text_id", "old", F.least("via", "next").alias("first")), "near-duplicate-labels")
-        if moved.where("old != first").isEmpty():
-            return labels
-        labels = moved.drop("old")
+    merges = []
+    while not links.isEmpty():
+        ranked = {node: F.struct(F.xxhash64(node, F.lit(len(merges))).alias("rank"), F.col(node).alias("node")) for node in ("text_id", "other")}
+        ends = links.union(links.select("other", "text_id")).groupBy("text_id")
+        merged = ends.agg(F.min(ranked["other"]).alias("near")).select("text_id", F.least("near", ranked["text_id"])["node"].alias("first"))
+        merges.append(staged(merged, "near-duplicate-merges"))
+        one, two = merges[-1].toDF("text_id", "one"), merges[-1].toDF("other", "two")
+        links = links.join(one, "text_id").join(two, "other").where("one != two")
+        links = staged(links.select(F.least("one", "two").alias("text_id"), F.greatest("one", "two").alias("other")).distinct(), "near-duplicate-links")
+    if not merges:
+        return links.select("text_id", F.col("other").alias("first"))
+    firsts = merges.pop()
+    while merges:
+        later = firsts.toDF("first", "last")
+        firsts = staged(merges.pop().join(later, "first", "left").select("text_id", F.coalesce("last", "first").alias("first")), "near-duplicate-firsts")
+    smallest = firsts.groupBy("first").agg(F.min("text_id").alias("smallest"))
+    return firsts.join(smallest, "first").select("text_id", F.col("smallest").alias("first"))
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -165,7 +173,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     """
     texts = staged(distinct_texts(docs), "distinct-texts")
     pairs = staged(candidate_pairs(texts), "near-duplicate-pairs")
-    firsts = components(verified_links(docs, texts, pairs, similarity))
+    firsts = components(staged(verified_links(docs, texts, pairs, similarity), "near-duplicate-links"))
     texts = texts.select("text_id", "keeper").join(firsts, "text_id", "left").withColumn("first", F.coalesce("first", "text_id"))
     keepers = texts.groupBy("first").agg(F.min("keeper").alias("keeper"))
     groups = staged(texts.select("text_id", "first").join(keepers, "first").select("text_id", "keeper"), "near-duplicate-groups")
