@@ -7,7 +7,8 @@ and the result does not depend on how lines are split into blocks:
 
 1. **Tag events.** A JVM regex split finds the start and end tags of the ten
    record kinds in every line, with their character offsets. Other lines
-   produce nothing.
+   produce nothing. An end tag that breaks before its ``>`` is joined to the
+   line that has it.
 2. **Block transitions.** Lines are grouped into fixed blocks of
    ``block_lines`` lines per file. For each block a small state machine
    (outside a record, or inside a record of kind K) gives the block's exit
@@ -35,6 +36,7 @@ from __future__ import annotations
 import html.entities
 import math
 import sys
+from functools import reduce
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -56,7 +58,8 @@ _KIND_ALT = "|".join(RECORD_KINDS)
 # A tag's name may be the last thing on its line, with the attributes on the next.
 _SPLIT_BEFORE_TAG = rf"(?=</?(?:{_KIND_ALT})(?:[\s/>]|\z))"
 _START_TAG = rf"^<({_KIND_ALT})(?=[\s/>]|\z)"
-_END_TAG = rf"^</({_KIND_ALT})\s*>"
+# An end tag may leave its ``>`` to a later line.
+_END_TAG = rf"^</({_KIND_ALT})\s*(?:>|\z)"
 _ANY_TAG = rf"</?(?:{_KIND_ALT})(?:[\s/>]|\z)"
 
 # Kind index used by the scan: 0 is "outside any record", 1..10 the record kinds.
@@ -89,11 +92,11 @@ def resolve_named_entities(xml: Column) -> Column:
 
 
 def tag_events(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
-    """One row per record start or end tag: file_name, block, line_no, off, kind, is_end, tag_len.
+    """One row per record start or end tag: file_name, block, line_no, off, kind, is_end, end_line, end_off.
 
-    ``off`` is the 0-based character offset of the ``<`` in its line and
-    ``tag_len`` the length of an end tag. Lines without tags are filtered out
-    before the split.
+    ``off`` is the 0-based character offset of the ``<`` in its line. An end tag
+    ends before offset ``end_off`` of ``end_line``; both are NULL while its ``>`` has
+    to be looked for on later lines. Lines without tags are filtered out before the split.
     """
     pieces = (
         lines.where(F.col("text").rlike(_ANY_TAG))
@@ -116,12 +119,13 @@ def tag_events(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> Data
             F.col("p.off").alias("off"),
             F.regexp_extract("p.piece", _START_TAG, 1).alias("start_kind"),
             F.regexp_extract("p.piece", _END_TAG, 1).alias("end_kind"),
-            F.length(F.regexp_extract("p.piece", _END_TAG, 0)).alias("tag_len"),
+            F.regexp_extract("p.piece", _END_TAG, 0).alias("end_tag"),
         )
         .where((F.col("start_kind") != "") | (F.col("end_kind") != ""))
     )
     kind_index = F.create_map(*[x for k, i in _KIND_INDEX.items() for x in (F.lit(k), F.lit(i))])
     is_end = F.col("end_kind") != ""
+    whole = F.col("end_tag").endswith(">")
     return pieces.select(
         "file_name",
         (F.col("line_no") / F.lit(block_lines)).cast("long").alias("block"),
@@ -129,10 +133,37 @@ def tag_events(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> Data
         F.col("off").cast("int").alias("off"),
         kind_index[F.when(is_end, F.col("end_kind")).otherwise(F.col("start_kind"))].cast("int").alias("kind"),
         is_end.alias("is_end"),
-        F.col("tag_len").cast("int").alias("tag_len"),
+        F.when(whole, F.col("line_no")).alias("end_line"),
+        F.when(whole, F.col("off") + F.length("end_tag")).cast("int").alias("end_off"),
     )
 
 
+def close_broken_end_tags(events: DataFrame, lines: DataFrame) -> DataFrame:
+    """``events`` with the ends of end tags whose ``>`` is on a later line; tags that never end are left out.
+
+    Only white space may stand between the name and the ``>``. Broken tags look at the next
+    line, and one line further for each blank one, so the loop is as long as the longest
+    run of blank lines inside a tag.
+    """
+    tag = ["file_name", "line_no", "off"]
+    begun = events.where(F.col("is_end") & F.col("end_line").isNull()).select(*tag, (F.col("line_no") + 1).alias("end_line"))
+    if begun.isEmpty():
+        return events
+    after = lines.where(F.col("text").rlike(r"^\s*(?:>|\z)")).select(
+        "file_name", F.col("line_no").alias("end_line"), F.length(F.regexp_extract("text", r"^\s*>", 0)).alias("end_off")
+    )
+    after = after.checkpoint()
+    ends = []
+    while not begun.isEmpty():
+        seen = begun.join(after, ["file_name", "end_line"]).checkpoint()
+        ends.append(seen.where("end_off > 0").select(*tag, F.struct("end_line", "end_off").alias("later")))
+        begun = seen.where("end_off = 0").select(*tag, (F.col("end_line") + 1).alias("end_line"))
+    closed = events.join(reduce(DataFrame.union, ends), tag, "left")
+    for column in ("end_line", "end_off"):
+        closed = closed.withColumn(column, F.coalesce(column, f"later.{column}"))
+    return closed.where(~F.col("is_end") | F.col("end_line").isNotNull()).select(*events.columns).checkpoint()
+
+
 # --------------------------------------------------------------------------- scan
 
 
@@ -165,7 +196,7 @@ def _block_transitions(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 _LABEL_SCHEMA = (
-    "file_name string, block long, line_no long, off int, kind int, tag_len int, role int, opens long"
+    "file_name string, block long, line_no long, off int, kind int, end_line long, end_off int, role int, opens long"
 )
 
 
@@ -179,7 +210,7 @@ def _label_block(pdf: pd.DataFrame) -> pd.DataFrame:
         n += role == 1
         roles.append(role)
         opens.append(n)
-    out = pdf[["file_name", "block", "line_no", "off", "kind", "tag_len"]].copy()
+    out = pdf[["file_name", "block", "line_no", "off", "kind", "end_line", "end_off"]].copy()
     out["role"] = roles
     out["opens"] = opens
     return out[out["role"] > 0]
@@ -245,7 +276,7 @@ def record_bounds(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> D
     # The tag events feed both the block prefix scan and the labelling; staging
     # them once (about two rows per record) spares a second regex pass over the text.
     checkpoint_root(lines.sparkSession)
-    events = tag_events(lines, block_lines).checkpoint()
+    events = close_broken_end_tags(tag_events(lines, block_lines).checkpoint(), lines)
     entry = block_entry_states(events)
     labelled = (
         events.join(entry, ["file_name", "block"])
@@ -265,10 +296,7 @@ def record_bounds(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> D
         "file_name", "ordinal", kind_name.alias("pub_type"), "line_no", "off"
     )
     closes = tags.where(F.col("role") == 2).select(
-        "file_name",
-        "ordinal",
-        F.col("line_no").alias("end_line"),
-        (F.col("off") + F.col("tag_len")).alias("end_off"),
+        "file_name", "ordinal", "end_line", "end_off"
     )
     return opens.join(closes, ["file_name", "ordinal"], "left").withColumn(
         "complete", F.col("end_line").isNotNull()

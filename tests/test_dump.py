@@ -70,6 +70,34 @@ def test_records_sharing_and_spanning_lines(spark):
     assert kinds == {"article": (1, 1), "book": (1, 1), "www": (1, 1), "inproceedings": (1, 0)}
 
 
+@pytest.mark.parametrize("block_lines", [dump.DEFAULT_BLOCK_LINES, 3, 1])
+def test_tags_broken_at_line_ends(spark, block_lines):
+    # Made-up dump: tags that go on in a later line, also after blank lines, and an end tag that never ends.
+    text = """<bibliography>
+<article
+key="a/1"><year>2001</year></article
+><book key="b/1"></book
+
+  \t
+ ><article key="a/2"></article
+ no end here
+></article ><phdthesis
+mdate="2020-01-01"
+key="p/1"
+></phdthesis
+>
+<www key="w/1"></www
+><book
+key="b/2"></book
+"""
+    rows = [("f", i + 1, t) for i, t in enumerate(text.split("\n"))]
+    df = spark.createDataFrame(rows, "file_name string, line_no long, text string")
+    framed = dump_oracle.frame(rows)
+    want = [(r["file_name"], r["ordinal"], r["line_no"], r["pub_type"], r["xml"]) for r in framed if r["complete"] and r["pub_type"] != "www"]
+    assert [w[3] for w in want] == ["article", "book", "article", "phdthesis"]
+    assert sorted(tuple(r) for r in dump.frame_dump_records(df, block_lines).collect()) == want
+
+
 def test_parse_matches_oracle(spark, odd_lines):
     df, rows = odd_lines
     ents = dump.latin1_entities()
