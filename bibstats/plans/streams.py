@@ -27,15 +27,14 @@ def _run(query) -> None:
     query.awaitTermination()
 
 
-def _feed(spark: SparkSession, base_dir: str) -> tuple[str, DataFrame]:
-    path = table_path(base_dir, "record_updates")
-    return path, fs.read_feed(spark, path)
+def _feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    return fs.read_feed(spark, table_path(base_dir, "record_updates"))
 
 
 def stream_deduplicated_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every distinct change of the feed, landed once."""
     out = run_folder(spark, "landed-changes")
-    _, feed = _feed(spark, base_dir)
+    feed = _feed(spark, base_dir)
     _run(fs.land_changes(feed, f"{out}/table", f"{out}/checkpoint"))
     return spark.read.schema(LANDED_SCHEMA).parquet(f"{out}/table")
 
@@ -43,29 +42,28 @@ def stream_deduplicated_updates(spark: SparkSession, base_dir: str) -> DataFrame
 def stream_late_update_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Changes that arrived more than a day after they happened, with their delay."""
     out = run_folder(spark, "late-changes")
-    _, feed = _feed(spark, base_dir)
+    feed = _feed(spark, base_dir)
     _run(fs.quarantine_late_changes(feed, f"{out}/table", f"{out}/checkpoint"))
     return spark.read.schema(LATE_SCHEMA).parquet(f"{out}/table")
 
 
 def stream_daily_change_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """On-time changes per UTC day and op; the days still open at the end are closed from the feed."""
+    """On-time changes per UTC day and op, with the days that are still open at the end."""
     out = run_folder(spark, "daily-changes")
-    path, feed = _feed(spark, base_dir)
-    _run(fs.daily_change_counts(feed, f"{out}/table", f"{out}/checkpoint"))
-    return fs.close_daily_counts(spark, path, f"{out}/table", f"{out}/closing")
+    _run(fs.daily_change_counts(_feed(spark, base_dir), f"{out}/table", f"{out}/checkpoint"))
+    return fs.read_daily_counts(spark, f"{out}/table")
 
 
 def stream_current_publications(spark: SparkSession, base_dir: str) -> DataFrame:
     """The current record of every key after the feed."""
     out = run_folder(spark, "current-publications")
-    _, feed = _feed(spark, base_dir)
+    feed = _feed(spark, base_dir)
     _run(fs.current_publications(feed, f"{out}/table", f"{out}/checkpoint"))
     return fs.read_current(spark, f"{out}/table")
 
 
 def _changelog(spark: SparkSession, base_dir: str, out: str) -> DataFrame:
-    _, feed = _feed(spark, base_dir)
+    feed = _feed(spark, base_dir)
     _run(fs.feed_changelog(feed, f"{out}/changelog", f"{out}/changelog-checkpoint"))
     return fs.read_changelog(spark, f"{out}/changelog")
 
@@ -90,5 +88,5 @@ def incremental_dump_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publications parsed from the dump files that have arrived."""
     out = run_folder(spark, "dump-ingest")
     lines = ingest.read_arriving_lines(spark, table_path(base_dir, "dump_lines"))
-    _run(ingest.incremental_dump_ingest(lines, f"{out}/publications", f"{out}/quarantine", f"{out}/checkpoint"))
-    return ingest.read_ingested(spark, f"{out}/publications")
+    _run(ingest.incremental_dump_ingest(lines, f"{out}/tables", f"{out}/checkpoint"))
+    return ingest.read_ingested(spark, f"{out}/tables")

@@ -9,10 +9,10 @@ loses nor repeats a change:
   each change to a landing table once.
 * ``quarantine_late_changes``: append changes that arrived more than a day
   after they happened to an audit table.
-* ``daily_change_counts``: count on-time changes per UTC day and operation in
-  event-time windows, each day emitted once the watermark has passed it.
+* ``daily_change_counts``: count on-time changes per UTC day and operation,
+  whatever the order in which they arrive.
 * ``current_publications``: keep one row per key holding its last change
-  (greatest changed_at, then update_id), upserted into a bucketed table.
+  (greatest changed_at, then update_id).
 * ``feed_changelog``: turn the feed into a retraction log, -1 for a key's
   previous kept version and +1 for its new one, from which
   ``live_team_size_histogram`` and ``live_authorship_scores`` keep running
@@ -25,12 +25,11 @@ so a replayed batch writes the same rows again.
 
 from __future__ import annotations
 
-import datetime
 import sys
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark import StorageLevel, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -38,8 +37,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from bibstats.functions import PUBLICATION_KINDS, contributors_col, credit_col
 from bibstats.operators.versions import FEED_COLUMNS
-from bibstats.session import checkpoint_root
-from bibstats.sources.reports import path_exists
+from bibstats.streaming.batches import latest_rows, read_batches, write_batch
 
 # The retraction function runs in Python workers; shipping it by value means
 # executors need no installed copy of this package.
@@ -54,13 +52,11 @@ FEED_SCHEMA = (
 # A change is late when it arrives more than this long after it happened.
 LATE_AFTER_SECONDS = 24 * 3600
 
-# Hash buckets of the keyed tables; a micro-batch rewrites only the buckets it touches.
-DEFAULT_BUCKETS = 64
-
 CHANGELOG_SCHEMA = "pub_key string, sign int, update_id bigint, contributors array<string>"
 _STATE_SCHEMA = "changed_us bigint, update_id bigint, contributors array<string>"
 
-DAILY_SCHEMA = "day date, op string, n_changes bigint, n_keys bigint"
+_ON_TIME_SCHEMA = "op string, update_id bigint, pub_key string, changed_at timestamp, day date"
+_DAILY_SCHEMA = "day date, op string, n_changes bigint, n_keys bigint, newest timestamp"
 
 CURRENT_COLUMNS = (
     "pub_key", "update_id", "changed_at", "mdate", "pub_type", "title", "authors", "editors", "years", "journals", "booktitles"
@@ -158,94 +154,53 @@ def _utc_day(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
 
 
-def daily_counts_stream(feed: DataFrame) -> DataFrame:
-    """day, op, n_changes, n_keys of on-time changes, a day final 24 hours past its end.
+def count_touched_days(batch: DataFrame, batch_id: int, folder: str) -> None:
+    """Keep the on-time changes of a micro-batch and count the days it touches anew.
 
-    The watermark trails the greatest changed_at by 24 hours, so a change that
-    is not late always finds its day still open. Distinct keys are counted by a
-    first windowed aggregation per (day, op, key) and a second per (day, op);
-    both keep state only for open days.
+    Changes are stored by day, so only the touched days are read back. Each key is counted
+    first, so that redelivered changes and much-changed keys cost little.
     """
-    on_time = (
-        feed.where(~is_late())
-        .withWatermark("changed_at", f"{LATE_AFTER_SECONDS} seconds")
-        .dropDuplicates(["update_id", "changed_at"])
-    )
-    per_key = on_time.groupBy(F.window("changed_at", "1 day"), "op", "pub_key").agg(F.count(F.lit(1)).alias("n"))
-    per_day = per_key.groupBy(F.window(F.window_time("window"), "1 day"), "op").agg(
-        F.sum("n").alias("n_changes"), F.count(F.lit(1)).alias("n_keys")
+    write_batch(batch, f"{folder}/changes", batch_id, "day")
+    changes = read_batches(batch.sparkSession, f"{folder}/changes", _ON_TIME_SCHEMA).where(F.col("batch_id") <= batch_id)
+    touched = [r.day for r in changes.where(F.col("batch_id") == batch_id).select("day").distinct().collect()]
+    per_key = (
+        changes.where(F.col("day").isin(touched))
+        .groupBy("day", "op", "pub_key")
+        .agg(F.count_distinct("update_id").alias("n"), F.max("changed_at").alias("newest"))
     )
-    return per_day.select(
-        _utc_day(F.col("window.start")).alias("day"),
-        "op",
-        F.col("n_changes").cast("bigint").alias("n_changes"),
-        F.col("n_keys").cast("bigint").alias("n_keys"),
+    counts = per_key.groupBy("day", "op").agg(
+        F.sum("n").alias("n_changes"), F.count("pub_key").alias("n_keys"), F.max("newest").alias("newest")
     )
+    write_batch(counts, f"{folder}/counts", batch_id)
 
 
-def daily_change_counts(feed: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Append each day's final counts to ``table``."""
-    return _start(daily_counts_stream(feed), checkpoint, trigger).format("parquet").start(table)
+def daily_change_counts(feed: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Count on-time changes per day and op under ``folder``; read them with :func:`read_daily_counts`."""
+    on_time = feed.where(~is_late()).select("op", "update_id", "pub_key", "changed_at", _utc_day(F.col("changed_at")).alias("day"))
+    return (
+        _start(on_time, checkpoint, trigger)
+        .foreachBatch(lambda batch, batch_id: count_touched_days(batch, batch_id, folder))
+        .start()
+    )
 
 
-def close_daily_counts(spark: SparkSession, feed_path: str, table: str, closing_table: str) -> DataFrame:
-    """Close the days still open when a bounded feed has ended; return all days.
+def read_daily_counts(spark: SparkSession, folder: str, final_only: bool = False) -> DataFrame:
+    """day, op, n_changes, n_keys of the changes so far.
 
-    The stream's sink folder is read through its commit log, so the closing
-    rows go to ``closing_table`` (overwritten, so closing twice is harmless).
-    Only changes after the last emitted day are read back from the feed (the
-    filter on changed_at reaches the Parquet scan), so closing costs as much as
-    the open tail, not the feed.
+    ``final_only`` leaves out days that on-time changes may still reach: those that ended
+    less than 24 hours before the newest change. Files processed out of order can still
+    amend a final day.
     """
-    emitted = spark.read.schema(DAILY_SCHEMA).parquet(table)
-    last_day = emitted.agg(F.max("day")).first()[0]
-    tail = spark.read.schema(FEED_SCHEMA).parquet(feed_path).where(~is_late())
-    if last_day is not None:
-        cutoff = (last_day - datetime.date(1970, 1, 1)).days * 86400 + 86400
-        tail = tail.where(F.col("changed_at") >= F.timestamp_seconds(F.lit(cutoff)))
-    rows = (
-        tail.dropDuplicates(["update_id"])
-        .groupBy(_utc_day(F.col("changed_at")).alias("day"), "op")
-        .agg(F.count(F.lit(1)).alias("n_changes"), F.count_distinct("pub_key").alias("n_keys"))
-    )
-    rows.write.mode("overwrite").parquet(closing_table)
-    return emitted.unionByName(spark.read.schema(DAILY_SCHEMA).parquet(closing_table))
+    days = latest_rows(read_batches(spark, f"{folder}/counts", _DAILY_SCHEMA), "day", "op")
+    if final_only:
+        newest = days.agg(F.date_sub(_utc_day(F.max("newest")), 2).alias("last_final"))
+        days = days.join(F.broadcast(newest), F.col("day") <= F.col("last_final"))
+    return days.select("day", "op", "n_changes", "n_keys")
 
 
 # --------------------------------------------------------------------------- keyed tables
 
 
-def upsert_buckets(batch: DataFrame, table: str, key: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Replace the rows of ``batch``'s keys in a Parquet table partitioned by key hash.
-
-    Only the touched buckets are read and rewritten (dynamic partition
-    overwrite). Writing the same batch twice gives the same table.
-    """
-    spark = batch.sparkSession
-    checkpoint_root(spark)
-    rows = batch.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if path_exists(spark, table):
-            touched = [r[0] for r in rows.select("bucket").distinct().collect()]
-            old = spark.read.parquet(table).where(F.col("bucket").isin(touched))
-            merged = old.join(rows.select(key), key, "left_anti").unionByName(rows)
-            out = merged.checkpoint()
-        else:
-            out = rows
-        # One task per bucket, so each touched bucket gets one new file per batch
-        # rather than one from every task of the batch.
-        (
-            out.repartition(F.col("bucket"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(table)
-        )
-    finally:
-        rows.unpersist()
-
-
 def _last_change_struct() -> Column:
     return F.struct(
         F.col("changed_at"), F.col("update_id"), F.col("op"), *[F.col(c) for c in FEED_COLUMNS]
@@ -269,19 +224,19 @@ def current_state_stream(feed: DataFrame) -> DataFrame:
 
 
 def current_publications(
-    feed: DataFrame, table: str, checkpoint: str, buckets: int = DEFAULT_BUCKETS, trigger: dict | None = None
+    feed: DataFrame, table: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Upsert each key's last change into ``table``; read it with :func:`read_current`."""
+    """Write each changed key's last change to ``table``; read it with :func:`read_current`."""
     return (
         _start(current_state_stream(feed), checkpoint, trigger, mode="update")
-        .foreachBatch(lambda batch, _: upsert_buckets(batch, table, "pub_key", buckets))
+        .foreachBatch(lambda batch, batch_id: write_batch(batch, table, batch_id))
         .start()
     )
 
 
 def read_current(spark: SparkSession, table: str) -> DataFrame:
     """The current records: keys whose last change is an upsert."""
-    return spark.read.parquet(table).where(F.col("op") == "upsert").select(*CURRENT_COLUMNS)
+    return latest_rows(spark.read.parquet(table), "pub_key").where(F.col("op") == "upsert").select(*CURRENT_COLUMNS)
 
 
 # --------------------------------------------------------------------------- retraction log
@@ -366,9 +321,9 @@ def live_team_size_histogram(
 
 
 def live_authorship_scores(
-    changelog: DataFrame, table: str, checkpoint: str, buckets: int = DEFAULT_BUCKETS, trigger: dict | None = None
+    changelog: DataFrame, table: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Keep author, score (and the count of current authorships) in a bucketed ``table``."""
+    """Keep author, score (and the count of current authorships) in ``table``; read it with :func:`read_scores`."""
     credited = changelog.select(
         "sign",
         F.size("contributors").alias("n_authors"),
@@ -380,11 +335,11 @@ def live_authorship_scores(
     )
     return (
         _start(totals, checkpoint, trigger, mode="update")
-        .foreachBatch(lambda batch, _: upsert_buckets(batch, table, "author", buckets))
+        .foreachBatch(lambda batch, batch_id: write_batch(batch, table, batch_id))
         .start()
     )
 
 
 def read_scores(spark: SparkSession, table: str) -> DataFrame:
     """author, score of names with at least one current authorship."""
-    return spark.read.parquet(table).where(F.col("n_authorships") > 0).select("author", "score")
+    return latest_rows(spark.read.parquet(table), "author").where(F.col("n_authorships") > 0).select("author", "score")

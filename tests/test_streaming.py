@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from compare import diff
+from pyspark.errors import StreamingQueryException
 
 from bibstats.plans.sql import reference_sql
 from bibstats.sources import dump
@@ -72,19 +73,41 @@ def test_landing_with_a_redelivery_window(spark, odd_dir, tmp_path):
     assert diff(landed, odd_dir, reference_sql("stream_deduplicated_updates")) is None
 
 
-def test_daily_counts_emit_final_days_then_close(spark, odd_dir, tmp_path):
+@pytest.mark.parametrize("reverse", [False, True])
+def test_daily_counts_hold_all_on_time_changes(spark, odd_dir, tmp_path, reverse):
     feed_dir, out = tmp_path / "feed", str(tmp_path)
 
     def run():
         fs.daily_change_counts(_feed(spark, feed_dir), f"{out}/daily", f"{out}/ck").awaitTermination()
 
-    _arrive_and_run(_feed_pieces(odd_dir), feed_dir, run)
-    emitted = spark.read.schema(fs.DAILY_SCHEMA).parquet(f"{out}/daily")
-    # Days are emitted once and only after the watermark passed them.
-    assert emitted.groupBy("day", "op").count().where("count > 1").count() == 0
-    assert emitted.count() > 0
-    result = fs.close_daily_counts(spark, str(feed_dir), f"{out}/daily", f"{out}/closing")
-    assert diff(result, odd_dir, reference_sql("stream_daily_change_counts")) is None
+    _arrive_and_run(_feed_pieces(odd_dir, reverse), feed_dir, run)
+    days = fs.read_daily_counts(spark, f"{out}/daily")
+    assert diff(days, odd_dir, reference_sql("stream_daily_change_counts")) is None
+    final = set(fs.read_daily_counts(spark, f"{out}/daily", final_only=True).collect())
+    last = max(r.day for r in days.collect())
+    assert final == {r for r in days.collect() if (last - r.day).days >= 2}
+
+
+def test_a_batch_that_fails_midway_loses_no_key(spark, odd_dir, tmp_path, monkeypatch):
+    feed_dir, out = tmp_path / "feed", str(tmp_path)
+    write, written = fs.write_batch, []
+
+    def write_half(rows, table, batch_id):
+        written.append(batch_id)
+        if len(written) == 2:
+            write(rows.where("update_id % 2 = 0"), table, batch_id)
+            raise OSError("made-up failure")
+        write(rows, table, batch_id)
+
+    monkeypatch.setattr(fs, "write_batch", write_half)
+    feed_dir.mkdir()
+    for i, piece in enumerate(_feed_pieces(odd_dir)):
+        pq.write_table(piece, feed_dir / f"part-{i}.parquet")
+    with pytest.raises(StreamingQueryException):
+        fs.current_publications(_feed(spark, feed_dir), f"{out}/current", f"{out}/ck").awaitTermination()
+    fs.current_publications(_feed(spark, feed_dir), f"{out}/current", f"{out}/ck").awaitTermination()
+    assert written == [0, 1, 1, 2, 3]
+    assert diff(fs.read_current(spark, f"{out}/current"), odd_dir, reference_sql("stream_current_publications")) is None
 
 
 @pytest.mark.parametrize("reverse", [False, True])
@@ -92,12 +115,12 @@ def test_current_state_histogram_and_scores_ignore_arrival_order(spark, odd_dir,
     feed_dir, out = tmp_path / "feed", str(tmp_path)
 
     def run():
-        fs.current_publications(_feed(spark, feed_dir), f"{out}/current", f"{out}/ck-current", buckets=8).awaitTermination()
+        fs.current_publications(_feed(spark, feed_dir), f"{out}/current", f"{out}/ck-current").awaitTermination()
         fs.feed_changelog(_feed(spark, feed_dir), f"{out}/log", f"{out}/ck-log").awaitTermination()
         log = fs.read_changelog(spark, f"{out}/log")
         fs.live_team_size_histogram(log, f"{out}/hist", f"{out}/ck-hist").awaitTermination()
         log = fs.read_changelog(spark, f"{out}/log")
-        fs.live_authorship_scores(log, f"{out}/scores", f"{out}/ck-scores", buckets=8).awaitTermination()
+        fs.live_authorship_scores(log, f"{out}/scores", f"{out}/ck-scores").awaitTermination()
 
     _arrive_and_run(_feed_pieces(odd_dir, reverse), feed_dir, run)
     current = fs.read_current(spark, f"{out}/current")
@@ -141,22 +164,24 @@ def test_incremental_ingest_parses_each_file_once(spark, small_dir, tmp_path):
     copy = lines.set_column(
         lines.schema.get_field_index("file_name"), "file_name", pc.binary_join_element_wise(lines["file_name"], "-copy.xml", "")
     )
-    pieces = [lines.filter(pc.equal(lines["file_name"], n)) for n in names] + [copy]
+    # The copy arrives in two parts that cut a record, then its first part arrives again.
+    cut = copy.num_rows // 2
+    pieces = [lines.filter(pc.equal(lines["file_name"], n)) for n in names] + [copy[:cut], copy[cut:], copy[:cut]]
     arrive, out = tmp_path / "arrive", str(tmp_path)
 
     def run():
         stream = ingest.read_arriving_lines(spark, str(arrive), max_files_per_trigger=1)
-        ingest.incremental_dump_ingest(stream, f"{out}/pubs", f"{out}/quarantine", f"{out}/ck").awaitTermination()
+        ingest.incremental_dump_ingest(stream, f"{out}/tables", f"{out}/ck").awaitTermination()
 
     arrive.mkdir()
     for i, piece in enumerate(pieces):
         pq.write_table(piece, arrive / f"file-{i:03d}.parquet")
         run()
     run()
-    every = spark.read.parquet(str(arrive))
+    every = spark.read.parquet(str(arrive)).distinct()
     expected = sorted(map(tuple, dump.parse_dump_publications(every).collect()), key=repr)
-    got = sorted(map(tuple, ingest.read_ingested(spark, f"{out}/pubs").collect()), key=repr)
+    got = sorted(map(tuple, ingest.read_ingested(spark, f"{out}/tables").collect()), key=repr)
     assert got == expected
     assert len(got) == 2 * read_dump_lines(spark, small_dir).transform(dump.parse_dump_publications).count()
-    bad = sorted(map(tuple, ingest.read_ingested(spark, f"{out}/quarantine", "quarantine").collect()), key=repr)
+    bad = sorted(map(tuple, ingest.read_ingested(spark, f"{out}/tables", "quarantine").collect()), key=repr)
     assert bad == sorted(map(tuple, dump.quarantine_bad_records(every).collect()), key=repr)
