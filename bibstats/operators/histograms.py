@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bibstats.functions import (
@@ -82,75 +82,34 @@ def bins_spec(edges: Sequence[int] = DEFAULT_EDGES) -> list[tuple[str, int, int
     return spec
 
 
-def _bin_struct(n: Column, edges: Sequence[int]) -> Column:
-    """The bin struct (bin, lower, upper) holding team size ``n``; NULL below the first edge."""
-    spec = bins_spec(edges)
-    expr = None
-    for label, lo, hi in spec:
-        value = F.struct(
-            F.lit(label).alias("bin"),
-            F.lit(lo).cast("int").alias("lower"),
-            F.lit(hi).cast("int").alias("upper"),
-        )
-        cond = (n > lo) if hi is None else ((n > lo) & (n <= hi))
-        expr = F.when(cond, value) if expr is None else expr.when(cond, value)
-    return expr
-
-
-def _all_bins(edges: Sequence[int]) -> Column:
-    """Array of every bin struct, in edge order; exploded to list empty bins."""
-    return F.array(
-        *[
-            F.struct(
-                F.lit(label).alias("bin"),
-                F.lit(lo).cast("int").alias("lower"),
-                F.lit(hi).cast("int").alias("upper"),
-            )
-            for label, lo, hi in bins_spec(edges)
-        ]
-    )
-
-
 def binned_histogram(
-    pubs: DataFrame, edges: Sequence[int] = DEFAULT_EDGES, by: str | None = None
+    pubs: DataFrame, edges: Sequence[int] = DEFAULT_EDGES, by: Sequence[str] = (), overflow_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Roll the team-size histogram into right-closed bins, empty bins listed with 0.
+    """Count publications in right-closed team-size bins, empty bins listed with 0.
 
-    With ``by`` (a column of ``pubs``), one binned histogram per value of it,
-    rows whose value is NULL left out. The overflow bin ``(last, inf)`` appears
-    only when some team size exceeds the last edge; then it appears for every
-    group. The exact histogram is aggregated first, so binning touches at most
-    one row per (group, team size).
+    There is one histogram for each group of the ``by`` columns; rows where one is NULL are
+    left out. The overflow bin ``(last, inf)`` appears only when some team size exceeds the
+    last edge, and then in every group that agrees in ``overflow_by``. All bins of a
+    group are counted in one aggregate, so empty ones need no join.
     """
-    keys = [by] if by else []
-    src = pubs.where(F.col(by).isNotNull()) if by else pubs
-    hist = src.groupBy(*keys, "n_authors").agg(_count())
-    counted = (
-        hist.withColumn("b", _bin_struct(F.col("n_authors"), edges))
-        .where(F.col("b").isNotNull())
-        .groupBy(*keys, "b")
-        .agg(F.sum("n_publications").alias("n_publications"))
-    )
-    if by:
-        groups = hist.select(*keys).distinct()
-    else:
-        groups = pubs.sparkSession.range(1)
-    grid = groups.select(*keys, F.explode(_all_bins(edges)).alias("b"))
-    out = (
-        grid.join(counted, [*keys, "b"], "left")
-        .select(
-            *keys,
-            F.col("b.bin").alias("bin"),
-            F.col("b.lower").alias("lower"),
-            F.col("b.upper").alias("upper"),
-            F.coalesce("n_publications", F.lit(0)).cast("long").alias("n_publications"),
+    size = F.col("n_authors")
+    bins = [
+        F.struct(
+            F.lit(label).alias("bin"),
+            F.lit(lo).cast("int").alias("lower"),
+            F.lit(hi).cast("int").alias("upper"),
+            F.count_if((size > lo) & (size <= hi) if hi is not None else size > lo).alias("n_publications"),
         )
-    )
-    # The overflow bin is kept only when it holds something in some group. The
-    # window runs over the binned grid (groups x bins rows), not over publications.
-    overflow = F.col("upper").isNull()
-    has_overflow = F.max(F.when(overflow, F.col("n_publications"))).over(Window.partitionBy())
-    return out.withColumn("_any", has_overflow).where(~overflow | (F.col("_any") > 0)).drop("_any")
+        for label, lo, hi in bins_spec(edges)
+    ]
+    for column in by:
+        pubs = pubs.where(F.col(column).isNotNull())
+    counted = pubs.groupBy(*by).agg(F.array(*bins).alias("bins"))
+    # One row for each value of ``overflow_by``, or a single one without it.
+    used = counted.groupBy(*overflow_by).agg(F.max(F.element_at("bins", -1)["n_publications"]).alias("overflow"))
+    rows = counted.join(F.broadcast(used), list(overflow_by)) if overflow_by else counted.crossJoin(F.broadcast(used))
+    rows = rows.select(*by, "overflow", F.inline("bins"))
+    return rows.where(F.col("upper").isNotNull() | (F.col("overflow") > 0)).drop("overflow")
 
 
 def binned_team_size_histogram(pubs: DataFrame, edges: Sequence[int] = DEFAULT_EDGES) -> DataFrame:
@@ -185,27 +144,27 @@ def stratified_histogram(pubs: DataFrame, dimension: str) -> DataFrame:
     return s.groupBy(dimension, "n_authors").agg(_count())
 
 
+def strata_rows(pubs: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """dimension, stratum, n_authors: each publication once for every dimension that it has."""
+    pairs = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("stratum")) for d in dimensions])
+    return with_strata(pubs).select(F.inline(pairs), "n_authors").where(F.col("stratum").isNotNull())
+
+
 def histogram_all_dimensions(pubs: DataFrame, dimensions: Sequence[str] = ("year", "journal", "conference")) -> DataFrame:
-    """Histograms by several dimensions from one scan and one shuffle.
+    """Histograms by several dimensions from one scan and one shuffle."""
+    return strata_rows(pubs, dimensions).groupBy("dimension", "stratum", "n_authors").agg(_count())
 
-    Each row emits one (dimension, stratum) pair per dimension it has, then a
-    single aggregate counts them all.
-    """
-    s = with_strata(pubs)
-    pairs = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("stratum")) for d in dimensions])
-    return (
-        s.select("n_authors", F.explode(pairs).alias("p"))
-        .where(F.col("p.stratum").isNotNull())
-        .groupBy(F.col("p.dimension").alias("dimension"), F.col("p.stratum").alias("stratum"), "n_authors")
-        .agg(_count())
-    )
 
+def stratified_binned_histogram(pubs: DataFrame, dimension: str, edges: Sequence[int] = DEFAULT_EDGES) -> DataFrame:
+    """The bins of every value of ``dimension`` (year, journal, conference or venue)."""
+    return binned_histogram(with_strata(pubs), edges, [dimension])
 
-def binned_histogram_by_year(pubs: DataFrame, edges: Sequence[int] = DEFAULT_EDGES) -> DataFrame:
-    """year, bin, lower, upper, n_publications for every year with kept rows."""
-    return binned_histogram(with_strata(pubs), edges, by="year").select(
-        "year", "bin", "lower", "upper", "n_publications"
-    )
+
+def binned_histogram_all_dimensions(
+    pubs: DataFrame, dimensions: Sequence[str] = ("year", "journal", "conference"), edges: Sequence[int] = DEFAULT_EDGES
+) -> DataFrame:
+    """The bins of every stratum of several dimensions, from one scan."""
+    return binned_histogram(strata_rows(pubs, dimensions), edges, ["dimension", "stratum"], ["dimension"])
 
 
 def yearly_team_size_stats(pubs: DataFrame) -> DataFrame:

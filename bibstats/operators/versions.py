@@ -1,6 +1,6 @@
 """Record versions: data-quality rules, repeated keys, latest versions and the change-feed merge.
 
-Every per-key choice here is an aggregate, not a window: ``min`` over a struct
+Every choice of one row per key is an aggregate, not a window: ``min`` over a struct
 whose leading fields encode the ordering picks one row per key, and Spark
 computes it partially inside each task before the shuffle. A key that holds a
 large share of all rows therefore never lands whole on one reducer.
@@ -8,7 +8,7 @@ large share of all rows therefore never lands whole on one reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bibstats.functions import PUBLICATION_KINDS, contributors_col
@@ -156,3 +156,21 @@ def merge_updates(pubs: DataFrame, updates: DataFrame) -> DataFrame:
         F.when(from_feed, F.lit("feed")).otherwise(F.lit("base")).alias("source"),
         F.when(from_feed, F.col("update_id")).alias("update_id"),
     )
+
+
+def version_history(updates: DataFrame) -> DataFrame:
+    """Every version that an upsert of the change feed started, with valid_from and valid_to.
+
+    A version ends with the next change of its key and is open (NULL) without one. Versions
+    replaced at the moment they began are left out. Redelivered changes stand next to each
+    other in a key's order, so only the last of them is kept, in the same pass.
+    """
+    order = Window.partitionBy("pub_key").orderBy("changed_at", "update_id")
+    ordered = updates.select(
+        "*", F.lead("update_id").over(order).alias("next_id"), F.lead("changed_at").over(order).alias("valid_to")
+    )
+    kept = ordered.where(~F.col("next_id").eqNullSafe(F.col("update_id")) & (F.col("op") == "upsert"))
+    kept = kept.withColumnRenamed("changed_at", "valid_from").where(~F.col("valid_to").eqNullSafe(F.col("valid_from")))
+    return kept.select(
+        "pub_key", "update_id", "valid_from", "valid_to", "mdate", "pub_type", "title", "authors", "editors", "years", "journals", "booktitles"
+    )

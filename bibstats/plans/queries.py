@@ -201,7 +201,17 @@ def histogram_all_dimensions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def binned_histogram_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Binned team-size histogram per year."""
-    return histograms.binned_histogram_by_year(_pubs(spark, base_dir))
+    return histograms.stratified_binned_histogram(_pubs(spark, base_dir), "year")
+
+
+def binned_histogram_by_venue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Binned team-size histogram per venue, to compare journals and conferences."""
+    return histograms.stratified_binned_histogram(_pubs(spark, base_dir), "venue")
+
+
+def binned_histogram_all_dimensions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Binned team-size histograms by year, journal and conference in one table."""
+    return histograms.binned_histogram_all_dimensions(_pubs(spark, base_dir))
 
 
 def yearly_team_size_stats(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -265,6 +275,13 @@ def apply_record_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def record_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of every record with its period of validity, written as a table."""
+    out = run_folder(spark, "version-history")
+    versions.version_history(read_record_updates(spark, base_dir)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def updated_team_size_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     """Team-size histogram of the merged state."""
     merged = versions.merge_updates(read_publications(spark, base_dir), read_record_updates(spark, base_dir))

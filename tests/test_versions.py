@@ -42,3 +42,18 @@ def test_latest_version_prefers_newest_then_smallest_title(spark):
     df = spark.createDataFrame(rows, schema).withColumn("mdate", F.col("mdate").cast("date"))
     got = {r.pub_key: (r.title, r.n_versions) for r in versions.latest_versions(df).collect()}
     assert got == {"k": ("b", 3), "j": ("z", 2)}
+
+
+def test_version_history_holds_the_last_upsert_at_any_moment(spark, odd_dir):
+    feed = read_record_updates(spark, odd_dir)
+    by_key = {}
+    for r in feed.collect():
+        by_key.setdefault(r.pub_key, {})[r.changed_at, r.update_id] = (r.op, r.title)
+    want = set()
+    for key, changes in by_key.items():
+        order = sorted(changes)
+        for this, after in zip(order, [*order[1:], (None, None)]):
+            if changes[this][0] == "upsert" and this[0] != after[0]:
+                want.add((key, this[1], this[0], after[0], changes[this][1]))
+    rows = versions.version_history(feed).select("pub_key", "update_id", "valid_from", "valid_to", "title").collect()
+    assert len(rows) == len(want) and set(map(tuple, rows)) == want
