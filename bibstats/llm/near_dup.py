@@ -158,7 +158,7 @@ def components(links: DataFrame) -> DataFrame:
     while merges:
         later = firsts.toDF("first", "last")
         firsts = staged(merges.pop().join(later, "first", "left").select("text_id", F.coalesce("last", "first").alias("first")), "near-duplicate-firsts")
-    smallest = firsts.groupBy("first").agg(F.min("text_id").alias("smallest"))
+    smallest = staged(firsts.groupBy("first").agg(F.min("text_id").alias("smallest")), "near-duplicate-smallest")
     return firsts.join(smallest, "first").select("text_id", F.col("smallest").alias("first"))
 
 
@@ -175,7 +175,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     pairs = staged(candidate_pairs(texts), "near-duplicate-pairs")
     firsts = components(staged(verified_links(docs, texts, pairs, similarity), "near-duplicate-links"))
     texts = texts.select("text_id", "keeper").join(firsts, "text_id", "left").withColumn("first", F.coalesce("first", "text_id"))
-    keepers = texts.groupBy("first").agg(F.min("keeper").alias("keeper"))
+    keepers = staged(texts.groupBy("first").agg(F.min("keeper").alias("keeper")), "near-duplicate-keepers")
     groups = staged(texts.select("text_id", "first").join(keepers, "first").select("text_id", "keeper"), "near-duplicate-groups")
     rows = docs.select(F.col("doc_id").cast("bigint"), text_id().alias("text_id")).join(groups, "text_id")
     doc = F.struct("doc_id", "text_id")
