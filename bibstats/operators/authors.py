@@ -13,62 +13,54 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bibstats.functions import normalize_name, values_match
+from bibstats.functions import normalize_name, values_match, year_col
 from bibstats.operators.contributors import authorships, with_contributors, with_credit
 from bibstats.operators.histograms import with_strata
 
 SCORE_DECIMALS = 6
 
 
-def _stats(value: str = "n_authors") -> list[Column]:
-    """min, max, mean and exact median of ``value``; the median averages the middle two."""
-    return [
-        F.min(value).cast("int").alias("min_size"),
-        F.max(value).cast("int").alias("max_size"),
-        F.avg(value).alias("mean_size"),
-        F.median(value).cast("double").alias("median_size"),
-    ]
+def stats_of_counts(counts: DataFrame, keys: list[str], n: str, *sums: str, value: str = "n_authors") -> DataFrame:
+    """Statistics per ``keys`` of rows that were already counted per (keys, value) in column ``n``.
 
-
-def team_size_stats(
-    rows: DataFrame, keys: list[str], value: str = "n_authors", count_name: str | None = None
-) -> DataFrame:
-    """``keys`` plus min_size, max_size, mean_size and exact median_size of ``value``.
-
-    With ``count_name``, the number of rows per key comes first among the statistics.
-
-    Team sizes are small integers, so the rows are first counted per (keys,
-    value), a hash aggregate with a partial phase. The median then comes from
-    running counts over each key's distinct values, at most a few hundred rows
-    per key however many rows the key holds: the middle positions
-    (n-1) div 2 and n div 2 fall in the value whose running count first passes
-    them, and the median averages those two values.
+    Gives ``keys``, the sums of ``n`` and of the columns ``sums``, then min_size, max_size,
+    mean_size and exact median_size of ``value``. The median comes from running counts over
+    each key's distinct values, at most a few hundred rows per key however many rows the key
+    held: the middle positions (n-1) div 2 and n div 2 fall in the value whose running count
+    first passes them, and the median averages those two values.
     """
-    counts = rows.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
     upto = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ran = counts.select(
-        *keys,
-        value,
-        "_c",
-        F.sum("_c").over(upto).alias("_hi"),
-        F.sum("_c").over(Window.partitionBy(*keys)).alias("_n"),
-    )
+    ran = counts.withColumns({"_hi": F.sum(n).over(upto), "_n": F.sum(n).over(Window.partitionBy(*keys))})
 
     def at(pos: Column) -> Column:
-        return F.max(F.when((F.col("_hi") - F.col("_c") <= pos) & (pos < F.col("_hi")), F.col(value)))
+        return F.max(F.when((F.col("_hi") - F.col(n) <= pos) & (pos < F.col("_hi")), F.col(value)))
 
     lo = F.floor((F.col("_n") - 1) / 2)
     hi = F.floor(F.col("_n") / 2)
-    counted = [F.sum("_c").cast("long").alias(count_name)] if count_name else []
     return ran.groupBy(*keys).agg(
-        *counted,
+        F.sum(n).cast("long").alias(n),
+        *[F.sum(c).alias(c) for c in sums],
         F.min(value).cast("int").alias("min_size"),
         F.max(value).cast("int").alias("max_size"),
-        (F.sum(F.col(value) * F.col("_c")) / F.sum("_c")).cast("double").alias("mean_size"),
+        (F.sum(F.col(value) * F.col(n)) / F.sum(n)).cast("double").alias("mean_size"),
         ((at(lo) + at(hi)) / 2).cast("double").alias("median_size"),
     )
 
 
+def team_size_stats(
+    rows: DataFrame, keys: list[str], value: str = "n_authors", count_name: str | None = None
+) -> DataFrame:
+    """``keys`` plus min_size, max_size, mean_size and exact median_size of ``value``.
+
+    With ``count_name``, the number of rows per key comes first among the statistics. Team
+    sizes are small integers, so the rows are first counted per (keys, value), a hash
+    aggregate with a partial phase.
+    """
+    n = count_name or "_count"
+    stats = stats_of_counts(rows.groupBy(*keys, value).agg(F.count(F.lit(1)).alias(n)), keys, n, value=value)
+    return stats if count_name else stats.drop(n)
+
+
 def credited_authorships(pubs: DataFrame, *keep: str, normalize: bool = False) -> DataFrame:
     """Authorship rows of ``with_contributors`` rows with their credit."""
     auth = with_credit(authorships(pubs, *keep))
@@ -156,32 +148,45 @@ def top_authors_by_score_per_year(pubs: DataFrame, k: int = 10) -> DataFrame:
 
 def top_authors_by_mean_team_size(pubs: DataFrame, k: int = 100, min_values: int = 5) -> DataFrame:
     """rank, author, n_values, mean_size, median_size for names with ``min_values`` or more values."""
-    stats = (
-        credited_authorships(pubs, normalize=True)
-        .groupBy("author")
-        .agg(
-            F.count(F.lit(1)).alias("n_values"),
-            F.avg("n_authors").alias("mean_size"),
-            F.median("n_authors").cast("double").alias("median_size"),
-        )
-        .where(F.col("n_values") >= min_values)
-    )
+    sizes = authorships(pubs).withColumn("author", normalize_name("author"))
+    stats = team_size_stats(sizes, ["author"], count_name="n_values").where(F.col("n_values") >= min_values)
     return _ranked(stats, [F.desc("mean_size"), F.asc("author")], k).select(
         "rank", "author", "n_values", "mean_size", "median_size"
     )
 
 
 def author_team_stats_by_venue(pubs: DataFrame) -> DataFrame:
-    """Statistics per (author, venue) and per author over all venues, in one aggregate.
+    """Statistics per (author, venue) and per author over all venues.
 
-    GROUPING SETS ((author, venue), (author)); ``is_total`` comes from
-    ``grouping(venue)``, which tells the all-venues row from a NULL venue.
+    Authorships are counted per author, venue and team size once; both levels come from these
+    counts. ``is_total`` tells the all-venues row from that of a NULL venue.
     """
-    auth = credited_authorships(with_strata(pubs), "venue", normalize=True)
-    return (
-        auth.groupingSets([["author", "venue"], ["author"]], "author", "venue")
-        .agg(F.grouping("venue").cast("boolean").alias("is_total"), *_stats())
-        .select("author", "venue", "is_total", "min_size", "max_size", "mean_size", "median_size")
+    auth = authorships(with_strata(pubs), "venue").withColumn("author", normalize_name("author"))
+    counts = auth.groupBy("author", "venue", "n_authors").agg(F.count(F.lit(1)).alias("n"))
+    venue, total = (F.struct(v.alias("venue"), F.lit(t).alias("is_total")) for v, t in ((F.col("venue"), False), (F.lit(None).cast("string"), True)))
+    levels = counts.select("author", "n_authors", "n", F.inline(F.array(venue, total)))
+    keys = ["author", "venue", "is_total"]
+    return stats_of_counts(levels.groupBy(*keys, "n_authors").agg(F.sum("n").alias("n")), keys, "n").drop("n")
+
+
+def author_score_trend(pubs: DataFrame) -> DataFrame:
+    """author, year, score, previous_score and change: credit per normalised name and year against the year before.
+
+    A name has a row for each year with credit and for the year after it, so that a fall to
+    nothing shows, but none after the latest year of all. Rows whose first year is not a
+    four-digit number are left out.
+    """
+    year = normalize_name(year_col())
+    dated = pubs.withColumn("year", F.when(year.rlike(r"^[0-9]{4}\z"), year.cast("int"))).where("year IS NOT NULL")
+    scores = credited_authorships(dated, "year", normalize=True).groupBy("author", "year").agg(F.sum("credit").alias("credit"))
+    none = F.lit(0.0)
+    own = F.struct(F.col("year"), F.col("credit").alias("score"), none.alias("previous_score"))
+    later = F.struct((F.col("year") + 1).alias("year"), none.alias("score"), F.col("credit").alias("previous_score"))
+    years = scores.select("author", F.inline(F.array(own, later))).groupBy("author", "year")
+    trend = years.agg(F.sum("score").alias("score"), F.sum("previous_score").alias("previous_score"))
+    latest = dated.agg(F.max("year").alias("latest"))
+    return trend.join(F.broadcast(latest), F.col("year") <= F.col("latest")).select(
+        "author", "year", "score", "previous_score", F.round(F.col("score") - F.col("previous_score"), 9).alias("change")
     )
 
 

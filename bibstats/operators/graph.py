@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bibstats.functions import normalize_name
+from bibstats.operators.authors import authorship_scores
+from bibstats.operators.contributors import with_contributors
 from bibstats.session import checkpoint_root, run_folder
 
 DAMPING = 0.85
@@ -97,6 +99,24 @@ def connected_components(pubs: DataFrame, max_rounds: int = 200) -> DataFrame:
     )
 
 
+def person_scores(records: DataFrame) -> DataFrame:
+    """person, n_names and score: authorship credit per person instead of per name.
+
+    A home page (a record of type ``www``) lists the names of one person, and names linked
+    through several pages are one person too. ``person`` is the smallest of the names,
+    ``n_names`` counts them all, also those without credit. Any other name stands alone.
+    """
+    names = F.filter(F.transform("authors", lambda x: normalize_name(x)), lambda x: x != "")
+    pages = records.where("pub_type = 'www'").select(names.alias("contributors")).where(F.size("contributors") > 1)
+    people = connected_components(pages)
+    scores = authorship_scores(with_contributors(records), normalize=True)
+    return (
+        scores.join(people, "author", "left")
+        .groupBy(F.coalesce("component", "author").alias("person"))
+        .agg(F.max(F.coalesce("component_size", F.lit(1))).cast("long").alias("n_names"), F.sum("score").alias("score"))
+    )
+
+
 # --------------------------------------------------------------------------- distance
 
 

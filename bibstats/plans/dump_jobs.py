@@ -24,12 +24,12 @@ from collections.abc import Callable, Iterable
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from bibstats.operators import authors, histograms
+from bibstats.operators import authors, histograms, releases
 from bibstats.operators.contributors import with_contributors
 from bibstats.plans.queries import JOURNALS, YEARS
 from bibstats.session import run_folder
 from bibstats.sources import dump, reports
-from bibstats.sources.tables import read_dump_lines
+from bibstats.sources.tables import read_dump_lines, read_release_lines
 
 PUBLICATIONS = "publications"
 QUARANTINE = "quarantine"
@@ -216,3 +216,18 @@ def quarantine_bad_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """The rejected publication records, written beside the parsed table."""
     out, _ = _run(spark, base_dir, "quarantine")
     return spark.read.parquet(f"{out}/{QUARANTINE}")
+
+
+def _release(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ingest_dump(read_release_lines(spark, base_dir), run_folder(spark, "new-release"))
+
+
+def dump_release_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Record keys added, removed or changed by the next release of the dump."""
+    old = ingest_dump(read_dump_lines(spark, base_dir), run_folder(spark, "old-release"))
+    return releases.release_changes(old, _release(spark, base_dir))
+
+
+def republished_works(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Works that the next release of the dump lists under several keys."""
+    return releases.republished_works(_release(spark, base_dir))

@@ -169,6 +169,11 @@ def author_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return coauthors.author_profile(_pubs(spark, base_dir))
 
 
+def author_score_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score of each author and year against the year before, to spot rising and fading authors."""
+    return authors.author_score_trend(_pubs(spark, base_dir))
+
+
 def publication_strata(spark: SparkSession, base_dir: str) -> DataFrame:
     """Year, journal, conference and venue of every kept row."""
     return histograms.publication_strata(_pubs(spark, base_dir))
@@ -319,6 +324,9 @@ def tsv_report_export(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 BINNED_CSV_SCHEMA = "bin string, lower int, upper int, n_publications bigint"
+AUTHOR_STATS_CSV_SCHEMA = (
+    "author string, venue string, is_total boolean, min_size int, max_size int, mean_size double, median_size double"
+)
 
 
 def csv_report_export(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -328,6 +336,13 @@ def csv_report_export(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.read_csv(spark, out, BINNED_CSV_SCHEMA).orderBy("lower")
 
 
+def author_stats_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The team-size statistics per author and venue as CSV files, then read back."""
+    out = run_folder(spark, "author-stats-csv")
+    reports.write_csv(authors.author_team_stats_by_venue(_pubs(spark, base_dir)), out, single_file=False)
+    return reports.read_csv(spark, out, AUTHOR_STATS_CSV_SCHEMA)
+
+
 # --------------------------------------------------------------------------- co-author network
 
 
@@ -336,6 +351,11 @@ def coauthor_components(spark: SparkSession, base_dir: str) -> DataFrame:
     return graph.connected_components(_pubs(spark, base_dir))
 
 
+def person_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Authorship scores per person, merging the names that home pages list together."""
+    return graph.person_scores(read_publications(spark, base_dir))
+
+
 def collaboration_distance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Co-author hops from the most prolific name."""
     return graph.collaboration_distance(_pubs(spark, base_dir))

@@ -20,7 +20,6 @@ LANDED_SCHEMA = fs.FEED_SCHEMA
 LATE_SCHEMA = (
     "update_id bigint, pub_key string, op string, changed_at timestamp, received_at timestamp, delay_seconds bigint"
 )
-HISTOGRAM_SCHEMA = "n_authors int, n_publications bigint"
 
 
 def _run(query) -> None:
@@ -62,26 +61,25 @@ def stream_current_publications(spark: SparkSession, base_dir: str) -> DataFrame
     return fs.read_current(spark, f"{out}/table")
 
 
-def _changelog(spark: SparkSession, base_dir: str, out: str) -> DataFrame:
-    feed = _feed(spark, base_dir)
-    _run(fs.feed_changelog(feed, f"{out}/changelog", f"{out}/changelog-checkpoint"))
-    return fs.read_changelog(spark, f"{out}/changelog")
+def _live_totals(spark: SparkSession, base_dir: str) -> str:
+    out = run_folder(spark, "live-totals")
+    _run(fs.live_totals(_feed(spark, base_dir), f"{out}/tables", f"{out}/checkpoint"))
+    return f"{out}/tables"
 
 
 def stream_team_size_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Team-size histogram of the current records, kept through retractions."""
-    out = run_folder(spark, "live-histogram")
-    changelog = _changelog(spark, base_dir, out)
-    _run(fs.live_team_size_histogram(changelog, f"{out}/table", f"{out}/checkpoint"))
-    return spark.read.schema(HISTOGRAM_SCHEMA).parquet(f"{out}/table")
+    """Team-size histogram of the current records, taking back replaced versions."""
+    return fs.read_live_histogram(spark, _live_totals(spark, base_dir))
 
 
 def stream_authorship_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Authorship scores of the current records, kept through retractions."""
-    out = run_folder(spark, "live-scores")
-    changelog = _changelog(spark, base_dir, out)
-    _run(fs.live_authorship_scores(changelog, f"{out}/table", f"{out}/checkpoint"))
-    return fs.read_scores(spark, f"{out}/table")
+    """Authorship scores of the current records, taking back replaced versions."""
+    return fs.read_live_scores(spark, _live_totals(spark, base_dir))
+
+
+def stream_author_team_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Team-size statistics per author of the current records, taking back replaced versions."""
+    return fs.read_live_team_stats(spark, _live_totals(spark, base_dir))
 
 
 def incremental_dump_ingest(spark: SparkSession, base_dir: str) -> DataFrame:

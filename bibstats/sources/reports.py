@@ -112,30 +112,31 @@ def parse_histogram_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+#: Options for writing and reading that bring every text back as it was.
+CSV_OPTIONS = {
+    "header": "true",
+    "encoding": "UTF-8",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
 def write_csv(df: DataFrame, path: str, mode: str = DEFAULT_MODE, single_file: bool = True) -> None:
-    """UTF-8 CSV with a header line in each file; fields holding a comma are quoted.
+    """UTF-8 CSV with a header line in each file; fields holding a comma, quote or line break are quoted.
 
-    ``single_file`` brings all rows into one task, which suits small reports. Without it
-    every task writes its own file, for reports of any size.
+    An empty text is written as two quotes, a null as nothing. ``single_file`` brings all rows
+    into one task, which suits small reports. Without it every task writes its own file, for
+    reports of any size.
     """
-    (
-        (df.coalesce(1) if single_file else df)
-        .write.mode(mode)
-        .option("header", "true")
-        .option("encoding", "UTF-8")
-        .option("quote", '"')
-        .option("escape", '"')
-        .csv(path)
-    )
+    (df.coalesce(1) if single_file else df).write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a CSV report with a header line against ``schema``."""
-    return (
-        spark.read.option("header", "true")
-        .option("encoding", "UTF-8")
-        .option("quote", '"')
-        .option("escape", '"')
-        .schema(schema)
-        .csv(path)
-    )
+    """Read a CSV report with a header line in each file against ``schema``.
+
+    Only fields without quotes are null. Spark takes every text equal to ``nullValue`` for a
+    null, so that is set to one that no report holds instead of the empty text.
+    """
+    return spark.read.options(**CSV_OPTIONS, multiLine="true", nullValue="\0null\0").schema(schema).csv(path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -25,6 +26,11 @@ def read_dump_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "dump_lines")
 
 
+def read_release_lines(spark: SparkSession, base_dir: str, encoding: str = "ISO-8859-1") -> DataFrame:
+    """The next release of the dump, its bytes decoded to the columns of ``read_dump_lines``."""
+    return read_table(spark, base_dir, "dump_release_lines").select("file_name", "line_no", F.decode("content", encoding).alias("text"))
+
+
 def read_record_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     """The change feed of records (record_updates)."""
     return read_table(spark, base_dir, "record_updates")

@@ -13,10 +13,9 @@ loses nor repeats a change:
   whatever the order in which they arrive.
 * ``current_publications``: keep one row per key holding its last change
   (greatest changed_at, then update_id).
-* ``feed_changelog``: turn the feed into a retraction log, -1 for a key's
-  previous kept version and +1 for its new one, from which
-  ``live_team_size_histogram`` and ``live_authorship_scores`` keep running
-  totals that stay correct when records change or disappear.
+* ``live_totals``: keep running totals per name and team size that take back a key's
+  previous version when it changes or disappears. The live team-size histogram, authorship
+  scores and team-size statistics are read from them.
 
 File sinks are exactly-once through their metadata log; tables written from
 ``foreachBatch`` are only ever overwritten with absolute values for a batch,
@@ -25,24 +24,15 @@ so a replayed batch writes the same rows again.
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from bibstats.functions import PUBLICATION_KINDS, contributors_col, credit_col
+from bibstats.functions import PUBLICATION_KINDS, contributors_col, credit_col, normalize_name
+from bibstats.operators.authors import stats_of_counts
 from bibstats.operators.versions import FEED_COLUMNS
 from bibstats.streaming.batches import latest_rows, read_batches, write_batch
 
-# The retraction function runs in Python workers; shipping it by value means
-# executors need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 FEED_SCHEMA = (
     "update_id bigint, pub_key string, op string, changed_at timestamp, received_at timestamp, "
     "mdate date, pub_type string, title string, authors array<string>, editors array<string>, "
@@ -52,8 +42,8 @@ FEED_SCHEMA = (
 # A change is late when it arrives more than this long after it happened.
 LATE_AFTER_SECONDS = 24 * 3600
 
-CHANGELOG_SCHEMA = "pub_key string, sign int, update_id bigint, contributors array<string>"
-_STATE_SCHEMA = "changed_us bigint, update_id bigint, contributors array<string>"
+_VERSION_SCHEMA = "pub_key string, version struct<changed_at: timestamp, update_id: bigint, contributors: array<string>>"
+_TOTALS_SCHEMA = "author string, n_authors int, score double, n_authorships bigint, n_publications bigint"
 
 _ON_TIME_SCHEMA = "op string, update_id bigint, pub_key string, changed_at timestamp, day date"
 _DAILY_SCHEMA = "day date, op string, n_changes bigint, n_keys bigint, newest timestamp"
@@ -239,7 +229,7 @@ def read_current(spark: SparkSession, table: str) -> DataFrame:
     return latest_rows(spark.read.parquet(table), "pub_key").where(F.col("op") == "upsert").select(*CURRENT_COLUMNS)
 
 
-# --------------------------------------------------------------------------- retraction log
+# --------------------------------------------------------------------------- live totals
 
 
 def _kept_contributors() -> Column:
@@ -248,98 +238,64 @@ def _kept_contributors() -> Column:
     return F.when(counted, contributors_col()).otherwise(F.array().cast("array<string>"))
 
 
-def _retract(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit -1 for the key's previous kept version and +1 for its new one when its last change moves."""
-    best = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        changed, ids = pdf["changed_us"].to_numpy(), pdf["update_id"].to_numpy()
-        i = max(range(len(pdf)), key=lambda j: (changed[j], ids[j]))
-        cand = (int(changed[i]), int(ids[i]), list(pdf["contributors"].iloc[i]))
-        if best is None or cand[:2] > best[:2]:
-            best = cand
-    if best is None:
-        return
-    old = state.get if state.exists else None
-    if old is not None and (int(old[0]), int(old[1])) >= best[:2]:
-        return
-    rows = []
-    if old is not None and len(old[2]) > 0:
-        rows.append((key[0], -1, int(old[1]), list(old[2])))
-    if best[2]:
-        rows.append((key[0], 1, best[1], best[2]))
-    state.update(best)
-    if rows:
-        yield pd.DataFrame(rows, columns=["pub_key", "sign", "update_id", "contributors"])
-
-
-def changelog_stream(feed: DataFrame) -> DataFrame:
-    """pub_key, sign, update_id, contributors: the retraction log of the kept records."""
-    slim = feed.select(
-        "pub_key",
-        "update_id",
-        F.unix_micros("changed_at").alias("changed_us"),
-        _kept_contributors().alias("contributors"),
+def replaced_versions(versions: DataFrame, batch_id: int) -> DataFrame:
+    """sign and contributors: +1 for each version that a batch makes current, -1 for the one it replaces.
+
+    ``versions`` has the last version of each key within each batch. One that is older than
+    what came before changes nothing, and neither does a redelivered one.
+    """
+    versions = versions.where(F.col("batch_id") <= batch_id)
+    touched = versions.where(F.col("batch_id") == batch_id).select("pub_key")
+    before = F.max(F.when(F.col("batch_id") < batch_id, F.col("version")))
+    moved = versions.join(touched, "pub_key", "left_semi").groupBy("pub_key").agg(before.alias("old"), F.max("version").alias("new"))
+    moved = moved.where("old IS NULL OR old != new")
+    signed = [F.struct(F.lit(sign).alias("sign"), F.col(f"{side}.contributors").alias("contributors")) for sign, side in ((-1, "old"), (1, "new"))]
+    return moved.select(F.inline(F.array(*signed))).where("size(contributors) > 0")
+
+
+def add_to_totals(batch: DataFrame, batch_id: int, folder: str) -> None:
+    """Write what a micro-batch of changes adds to the totals and takes back from them."""
+    version = F.max(F.struct("changed_at", "update_id", "contributors")).alias("version")
+    write_batch(batch.groupBy("pub_key").agg(version), f"{folder}/versions", batch_id)
+    versions = read_batches(batch.sparkSession, f"{folder}/versions", _VERSION_SCHEMA)
+    places = replaced_versions(versions, batch_id).select(
+        "sign", F.size("contributors").alias("n_authors"), F.posexplode("contributors").alias("position", "author")
     )
-    return slim.groupBy("pub_key").applyInPandasWithState(
-        _retract, CHANGELOG_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    totals = places.groupBy("author", "n_authors").agg(
+        F.sum(F.col("sign") * credit_col("position", "n_authors")).alias("score"),
+        F.sum("sign").alias("n_authorships"),
+        F.sum(F.when(F.col("position") == 0, F.col("sign")).otherwise(0)).alias("n_publications"),
     )
+    write_batch(totals, f"{folder}/totals", batch_id)
 
 
-def feed_changelog(feed: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Append the retraction log to ``table`` exactly once."""
-    return _start(changelog_stream(feed), checkpoint, trigger).format("parquet").start(table)
-
-
-def read_changelog(spark: SparkSession, table: str) -> DataFrame:
-    """The retraction log as a stream, reading only files its writer has committed."""
-    return spark.readStream.schema(CHANGELOG_SCHEMA).parquet(table)
-
+def live_totals(feed: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep totals per raw name and team size of the current records under ``folder``."""
+    slim = feed.select("pub_key", "changed_at", "update_id", _kept_contributors().alias("contributors"))
+    return (
+        _start(slim, checkpoint, trigger)
+        .foreachBatch(lambda batch, batch_id: add_to_totals(batch, batch_id, folder))
+        .start()
+    )
 
-def _overwrite(batch: DataFrame, table: str) -> None:
-    batch.write.mode("overwrite").parquet(table)
 
+def _read_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return read_batches(spark, f"{folder}/totals", _TOTALS_SCHEMA)
 
-def live_team_size_histogram(
-    changelog: DataFrame, table: str, checkpoint: str, trigger: dict | None = None
-) -> StreamingQuery:
-    """Keep n_authors, n_publications in ``table``, rewritten whole after each batch.
 
-    The histogram has one row per team size, so its state and each rewrite
-    stay small however large the feed grows.
-    """
-    hist = (
-        changelog.groupBy(F.size("contributors").cast("int").alias("n_authors"))
-        .agg(F.sum("sign").cast("bigint").alias("n_publications"))
-    )
-    return (
-        _start(hist, checkpoint, trigger, mode="complete")
-        .foreachBatch(lambda batch, _: _overwrite(batch.where(F.col("n_publications") > 0), table))
-        .start()
-    )
+def read_live_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """n_authors and n_publications of the current records."""
+    sizes = _read_totals(spark, folder).groupBy("n_authors").agg(F.sum("n_publications").alias("n_publications"))
+    return sizes.where("n_publications > 0")
 
 
-def live_authorship_scores(
-    changelog: DataFrame, table: str, checkpoint: str, trigger: dict | None = None
-) -> StreamingQuery:
-    """Keep author, score (and the count of current authorships) in ``table``; read it with :func:`read_scores`."""
-    credited = changelog.select(
-        "sign",
-        F.size("contributors").alias("n_authors"),
-        F.posexplode("contributors").alias("position", "author"),
-    )
-    totals = credited.groupBy("author").agg(
-        F.sum(F.col("sign") * credit_col("position", "n_authors")).alias("score"),
-        F.sum("sign").cast("bigint").alias("n_authorships"),
-    )
-    return (
-        _start(totals, checkpoint, trigger, mode="update")
-        .foreachBatch(lambda batch, batch_id: write_batch(batch, table, batch_id))
-        .start()
-    )
+def read_live_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """author and score of names with at least one current authorship."""
+    names = _read_totals(spark, folder).groupBy("author")
+    return names.agg(F.sum("score").alias("score"), F.sum("n_authorships").alias("n")).where("n > 0").select("author", "score")
 
 
-def read_scores(spark: SparkSession, table: str) -> DataFrame:
-    """author, score of names with at least one current authorship."""
-    return latest_rows(spark.read.parquet(table), "author").where(F.col("n_authorships") > 0).select("author", "score")
+def read_live_team_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Minimum, maximum, mean and median team size of the current records of each normalised name."""
+    names = _read_totals(spark, folder).groupBy(normalize_name("author").alias("author"), "n_authors")
+    return stats_of_counts(names.agg(F.sum("n_authorships").alias("n")).where("n > 0"), ["author"], "n").drop("n")

@@ -15,6 +15,8 @@ import pytest
 from compare import diff
 from pyspark.errors import StreamingQueryException
 
+from bibstats.operators.authors import author_team_stats
+from bibstats.operators.contributors import with_contributors
 from bibstats.plans.sql import reference_sql
 from bibstats.sources import dump
 from bibstats.sources.tables import read_dump_lines, table_path
@@ -116,22 +118,21 @@ def test_current_state_histogram_and_scores_ignore_arrival_order(spark, odd_dir,
 
     def run():
         fs.current_publications(_feed(spark, feed_dir), f"{out}/current", f"{out}/ck-current").awaitTermination()
-        fs.feed_changelog(_feed(spark, feed_dir), f"{out}/log", f"{out}/ck-log").awaitTermination()
-        log = fs.read_changelog(spark, f"{out}/log")
-        fs.live_team_size_histogram(log, f"{out}/hist", f"{out}/ck-hist").awaitTermination()
-        log = fs.read_changelog(spark, f"{out}/log")
-        fs.live_authorship_scores(log, f"{out}/scores", f"{out}/ck-scores").awaitTermination()
+        fs.live_totals(_feed(spark, feed_dir), f"{out}/live", f"{out}/ck-live").awaitTermination()
 
     _arrive_and_run(_feed_pieces(odd_dir, reverse), feed_dir, run)
     current = fs.read_current(spark, f"{out}/current")
     assert diff(current, odd_dir, reference_sql("stream_current_publications")) is None
-    hist = spark.read.parquet(f"{out}/hist")
+    hist = fs.read_live_histogram(spark, f"{out}/live")
     assert diff(hist, odd_dir, reference_sql("stream_team_size_histogram")) is None
-    scores = fs.read_scores(spark, f"{out}/scores")
+    scores = fs.read_live_scores(spark, f"{out}/live")
     assert diff(scores, odd_dir, reference_sql("stream_authorship_scores")) is None
+    stats = fs.read_live_team_stats(spark, f"{out}/live")
+    want = author_team_stats(with_contributors(current))
+    assert sorted(map(tuple, stats.collect())) == sorted(map(tuple, want.collect()))
 
 
-def test_changelog_retracts_replaced_and_deleted_records(spark, tmp_path):
+def test_replaced_and_deleted_records_are_taken_back(spark, tmp_path):
     # Made-up changes of one key: a version, a newer one, a late older one and a delete.
     rows = [
         (1, "k", "upsert", "2026-01-01 00:00:00", "2026-01-01 00:00:01", "article", ["a", "b"]),
@@ -149,12 +150,14 @@ def test_changelog_retracts_replaced_and_deleted_records(spark, tmp_path):
     )
     feed_dir, out = tmp_path / "feed", str(tmp_path)
     feed_dir.mkdir()
+    seen = []
     for i, row in enumerate(rows):
         pq.write_table(src.where(f"update_id = {row[0]}").toArrow(), feed_dir / f"p{i}.parquet")
-        fs.feed_changelog(_feed(spark, feed_dir), f"{out}/log", f"{out}/ck").awaitTermination()
-    got = sorted((r.sign, r.update_id, tuple(r.contributors)) for r in spark.read.parquet(f"{out}/log").collect())
-    # The late older version (id 0) changes nothing; the delete retracts the last kept version.
-    assert got == sorted([(1, 1, ("a", "b")), (-1, 1, ("a", "b")), (1, 2, ("c",)), (-1, 2, ("c",))])
+        fs.live_totals(_feed(spark, feed_dir), f"{out}/live", f"{out}/ck").awaitTermination()
+        scores = {r.author: r.score for r in fs.read_live_scores(spark, f"{out}/live").collect()}
+        seen.append((scores, [tuple(r) for r in fs.read_live_histogram(spark, f"{out}/live").collect()]))
+    # The late older version (id 0) changes nothing; the delete takes back the last kept version.
+    assert seen == [({"a": 0.625, "b": 0.375}, [(2, 1)]), ({"c": 1.0}, [(1, 1)]), ({"c": 1.0}, [(1, 1)]), ({}, [])]
 
 
 def test_incremental_ingest_parses_each_file_once(spark, small_dir, tmp_path):
