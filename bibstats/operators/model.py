@@ -1,16 +1,17 @@
 """A team-size model: predict a publication's team size from its kind, venue and year.
 
-The model is a Spark ML pipeline (one-hot kind and venue, numeric year, a
-linear model of log team size fitted by L-BFGS), so fitting and scoring are
-distributed and the feature count does not limit the solver. It is trained on
-years before a cut-off and evaluated on the years from the cut-off on, against
-a baseline that predicts the mean team size of the publication's kind.
+Kind, venue and year are hashed into a fixed number of features, so no list of venues is
+collected. The regression uses the Huber loss: a few teams of hundreds would otherwise pull
+every prediction up. It is trained on years before a cut-off and evaluated on the years from
+the cut-off on, against a baseline that predicts the mean team size of the publication's
+kind. The model has the smaller absolute error; the mean stays slightly better in squared
+error, which a few very large teams decide.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,16 +33,11 @@ def model_rows(pubs: DataFrame) -> DataFrame:
 
 
 def team_size_pipeline() -> Pipeline:
-    """Indexers, encoders, assembler and regression of log(1 + n_authors)."""
+    """Feature hashing and robust regression of ``n_authors``."""
     return Pipeline(
         stages=[
-            StringIndexer(inputCol="pub_type", outputCol="kind_idx", handleInvalid="keep"),
-            StringIndexer(inputCol="venue", outputCol="venue_idx", handleInvalid="keep"),
-            OneHotEncoder(inputCols=["kind_idx", "venue_idx"], outputCols=["kind_vec", "venue_vec"], handleInvalid="keep"),
-            VectorAssembler(inputCols=["kind_vec", "venue_vec", "year_c"], outputCol="features"),
-            LinearRegression(
-                featuresCol="features", labelCol="label", solver="l-bfgs", regParam=0.01, elasticNetParam=0.0, maxIter=50
-            ),
+            FeatureHasher(inputCols=["pub_type", "venue", "decades"], outputCol="features", numFeatures=1 << 14),
+            LinearRegression(labelCol="n_authors", loss="huber", regParam=0.3, maxIter=60),
         ]
     )
 
@@ -50,11 +46,8 @@ def evaluate_team_size_model(pubs: DataFrame, cutoff: int = DEFAULT_CUTOFF) -> D
     """Per test year (and 'all'): n_test, mae_model, mae_baseline, rmse_model, rmse_baseline.
 
     Training uses years before ``cutoff``; testing the years from it on.
-    Predictions are exp(prediction) - 1 of the log model.
     """
-    rows = model_rows(pubs).withColumn("year_c", (F.col("year") - F.lit(cutoff)).cast("double")).withColumn(
-        "label", F.log1p(F.col("n_authors").cast("double"))
-    )
+    rows = model_rows(pubs).withColumn("decades", (F.col("year") - cutoff) / 10)
     train = rows.where(F.col("year") < cutoff)
     test = rows.where(F.col("year") >= cutoff)
     model = team_size_pipeline().fit(train)
@@ -67,7 +60,7 @@ def evaluate_team_size_model(pubs: DataFrame, cutoff: int = DEFAULT_CUTOFF) -> D
         .select(
             F.col("year").cast("string").alias("year"),
             F.col("n_authors").cast("double").alias("y"),
-            F.expm1("prediction").alias("p_model"),
+            F.col("prediction").alias("p_model"),
             F.coalesce("baseline", "overall").alias("p_base"),
         )
     )

@@ -92,4 +92,4 @@ def test_team_size_model_scores_every_later_year(spark, medium_dir):
     assert "all" in out
     assert out["all"].n_test == sum(r.n_test for y, r in out.items() if y != "all")
     assert all(int(y) >= 2020 for y in out if y != "all")
-    assert math.isfinite(out["all"].mae_model) and out["all"].mae_model >= 0
+    assert 0 < out["all"].mae_model < 0.98 * out["all"].mae_baseline
