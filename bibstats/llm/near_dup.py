@@ -2,8 +2,9 @@
 
 A sketch entry hashes the two phrases of a text that are smallest under one random order, in
 the order in which they stand in the text. Texts that agree in an entry are candidates; a
-banded word alignment then decides. Copies of one text count as a single text throughout, and
-a group of candidates is compared with its first or last member, not pair by pair.
+banded word alignment then decides. Copies of one text count as a single text throughout.
+Candidates are first compared with the first or last text of their entry, which joins most
+groups; then all candidates that are still in different groups are compared with each other.
 """
 
 from __future__ import annotations
@@ -24,6 +25,10 @@ PHRASE_WORDS = 5
 SKETCH_SIZE = 24
 #: Least share of words that the alignment of two linked texts leaves unedited.
 SIMILARITY = 0.8
+#: Texts of one entry are compared in blocks of about this many bytes, so a task's memory stays bounded.
+BLOCK_BYTES = 8 << 20
+#: Counters of a text's word profile.
+PROFILE_SIZE = 256
 
 
 def ordered_min_hashes(words: np.ndarray, counts: np.ndarray, size: int = SKETCH_SIZE) -> np.ndarray:
@@ -105,8 +110,8 @@ def candidate_pairs(texts: DataFrame) -> DataFrame:
     return entries.join(ends, "entry").where("text_id != other").select("text_id", "other").distinct()
 
 
-def verified_links(docs: DataFrame, texts: DataFrame, pairs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """The pairs whose word alignment leaves at least ``similarity`` of the longer text unedited."""
+def candidate_words(docs: DataFrame, texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The word hashes (text_id, words) of every text in ``pairs``, 4 bytes a word."""
     needed = pairs.select("text_id").union(pairs.select("other")).distinct().join(texts, "text_id").select("keeper")
     rows = docs.select(F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), text_id().alias("text_id")).alias("keeper"), "text")
     rows = rows.join(needed, "keeper").select("keeper.text_id", "text")
@@ -119,22 +124,100 @@ def verified_links(docs: DataFrame, texts: DataFrame, pairs: DataFrame, similari
                 codes += [x.astype(np.uint32).tobytes() for x in np.split(words, np.cumsum(counts)[:-1])]
             yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.binary()), pa.array(codes, pa.binary())], ["text_id", "words"])
 
-    words = rows.mapInArrow(word_codes, "text_id binary, words binary").groupBy("text_id").agg(F.first("words").alias("words"))
-    words = staged(words, "near-duplicate-words")
+    return rows.mapInArrow(word_codes, "text_id binary, words binary").groupBy("text_id").agg(F.first("words").alias("words"))
+
+
+def most_edits(one: np.ndarray | int, two: np.ndarray | int, similarity: float) -> np.ndarray:
+    """Edits allowed between linked texts of ``one`` and ``two`` words."""
+    return ((1 - similarity) * np.maximum(one, two) + 1e-9).astype(np.int64)
+
+
+def verified_links(pairs: DataFrame, words: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """The pairs whose word alignment leaves at least ``similarity`` of the longer text unedited."""
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = []
             for a, b in zip(batch.column(2), batch.column(3)):
                 a, b = (np.frombuffer(x.as_py(), np.uint32).tolist() for x in (a, b))
-                most = int((1 - similarity) * max(len(a), len(b)) + 1e-9)
-                linked.append(banded_distance(a, b, most) is not None)
+                linked.append(banded_distance(a, b, int(most_edits(len(a), len(b), similarity))) is not None)
             yield batch.select([0, 1]).filter(pa.array(linked, pa.bool_()))
 
     both = pairs.join(words, "text_id").join(words.toDF("other", "other_words"), "other")
     return both.select("text_id", "other", "words", "other_words").mapInArrow(align, "text_id binary, other binary")
 
 
+def links_between_groups(
+    entry: int, words: list[np.ndarray], sketches: np.ndarray, groups: np.ndarray, sides: np.ndarray | None, similarity: float
+) -> list[tuple[int, int]]:
+    """Links (i, j) that join the groups of texts with ``entry`` in common as far as their alignments allow.
+
+    Two texts are aligned unless they are in one group by then, their word counts alone need too
+    many edits, or an earlier entry of their sketches agrees too, where they meet as well. With
+    ``sides``, only texts of different sides are compared. Texts whose entries are the most common
+    go first: an original that all others were copied from joins them at once.
+    """
+    counts = np.array([len(x) for x in words])
+    owner = np.repeat(np.arange(len(words)), counts)
+    profiles = np.bincount(owner * PROFILE_SIZE + np.concatenate(words) % PROFILE_SIZE, minlength=len(words) * PROFILE_SIZE)
+    profiles = profiles.reshape(len(words), PROFILE_SIZE).astype(np.int32)
+    _, place, times = np.unique(sketches, return_inverse=True, return_counts=True)
+    order = np.argsort(-times[place].reshape(sketches.shape).sum(axis=1), kind="stable")
+
+    groups, ahead, links = groups.copy(), np.ones(len(words), bool), []
+    for i in order:
+        ahead[i] = False
+        most = most_edits(counts, counts[i], similarity)
+        near = ahead & (groups != groups[i]) & (np.abs(counts - counts[i]) <= most)
+        if sides is not None:
+            near &= sides != sides[i]
+        near = np.flatnonzero(near)
+        same = sketches[near] == sketches[i]
+        near = near[sketches[i][same.argmax(axis=1)] == entry]
+        # an edit changes at most one counter up and one down
+        apart = np.abs(profiles[near] - profiles[i]).sum(axis=1) + np.abs(counts[near] - counts[i])
+        near = near[apart <= 2 * most[near]]
+        text = words[i].tolist() if len(near) else []
+        for j in near:
+            if groups[j] != groups[i] and banded_distance(text, words[j].tolist(), int(most[j])) is not None:
+                links.append((i, j))
+                groups[groups == groups[j]] = groups[i]
+    return links
+
+
+def remaining_links(texts: DataFrame, words: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Links (text_id, other) between the groups of ``texts`` (text_id, sketch, first), named by their ``first``.
+
+    Every two texts that agree in a sketch entry and are in different groups are compared. The
+    texts of a large entry are dealt to blocks, and every two blocks meet in a task of their own.
+    """
+    members = words.select("text_id", F.length("words").alias("size")).join(texts, "text_id")
+    entries = members.select("text_id", "first", "size", F.explode("sketch").alias("entry"))
+    row_bytes = F.col("size") + 8 * SKETCH_SIZE + 4 * PROFILE_SIZE
+    mixed_entries = entries.groupBy("entry").agg(F.min("first").alias("low"), F.max("first").alias("high"), F.sum(row_bytes).alias("bytes"))
+    mixed_entries = mixed_entries.where("low != high").select("entry", F.ceil(F.col("bytes") / BLOCK_BYTES).alias("blocks"))
+    mixed_entries = staged(mixed_entries, "near-duplicate-mixed-entries")
+    rows = entries.select("text_id", "entry").join(mixed_entries, "entry").join(texts, "text_id").join(words, "text_id")
+    rows = rows.withColumn("block", F.expr("pmod(xxhash64(text_id), blocks)")).withColumn("facing", F.explode(F.expr("sequence(0L, blocks - 1)")))
+    rows = rows.select("entry", F.least("block", "facing").alias("low"), F.greatest("block", "facing").alias("high"), "block", "first", "sketch", "words")
+
+    def compare(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        entry, low, high = (x.as_py() for x in key)
+        firsts = table["first"].combine_chunks()
+        links = links_between_groups(
+            entry,
+            [np.frombuffer(x.as_py(), np.uint32) for x in table["words"]],
+            table["sketch"].combine_chunks().flatten().to_numpy().reshape(len(table), -1),
+            firsts.dictionary_encode().indices.to_numpy(),
+            table["block"].to_numpy() if low != high else None,
+            similarity,
+        )
+        one, two = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.table({"text_id": firsts.take(pa.array(one)), "other": firsts.take(pa.array(two))})
+
+    return rows.groupBy("entry", "low", "high").applyInArrow(compare, "text_id binary, other binary").distinct()
+
+
 def components(links: DataFrame) -> DataFrame:
     """Connected components of ``links`` (text_id, other): the smallest text_id of each node's component as ``first``.
 
@@ -173,8 +256,12 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     """
     texts = staged(distinct_texts(docs), "distinct-texts")
     pairs = staged(candidate_pairs(texts), "near-duplicate-pairs")
-    firsts = components(staged(verified_links(docs, texts, pairs, similarity), "near-duplicate-links"))
-    texts = texts.select("text_id", "keeper").join(firsts, "text_id", "left").withColumn("first", F.coalesce("first", "text_id"))
+    words = staged(candidate_words(docs, texts, pairs), "near-duplicate-words")
+    firsts = components(staged(verified_links(pairs, words, similarity), "near-duplicate-links"))
+    texts = staged(texts.join(firsts, "text_id", "left").withColumn("first", F.coalesce("first", "text_id")), "near-duplicate-texts")
+    left = staged(remaining_links(texts.drop("keeper"), words, similarity), "near-duplicate-links")
+    joined = staged(components(left).toDF("first", "joined"), "near-duplicate-joined")
+    texts = texts.join(joined, "first", "left").select("text_id", "keeper", F.coalesce("joined", "first").alias("first"))
     keepers = staged(texts.groupBy("first").agg(F.min("keeper").alias("keeper")), "near-duplicate-keepers")
     groups = staged(texts.select("text_id", "first").join(keepers, "first").select("text_id", "keeper"), "near-duplicate-groups")
     rows = docs.select(F.col("doc_id").cast("bigint"), text_id().alias("text_id")).join(groups, "text_id")

@@ -6,9 +6,11 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pytest
 
+from bibstats.llm import near_dup
 from bibstats.llm.edit_distance import banded_distance
-from bibstats.llm.near_dup import components, near_duplicate_report, one_of_each_group
+from bibstats.llm.near_dup import components, distinct_texts, near_duplicate_report, one_of_each_group
 
 
 def words(text):
@@ -64,6 +66,41 @@ def test_groups(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(group.values())
 
 
+def test_copies_changed_in_different_places(spark):
+    # made-up words; copies with different blocks replaced are only similar to the original
+    original = [f"w{i}" for i in range(1000)]
+    texts = [" ".join(original)]
+    for copy in range(300):
+        at = copy % 9 * 105
+        texts.append(" ".join(original[:at] + [f"c{copy}x{i}" for i in range(105)] + original[at + 105 :]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.group_id for r in near_duplicate_report(docs).collect()} == {0}
+
+
+@pytest.mark.parametrize("block_bytes", [near_dup.BLOCK_BYTES, 20_000])
+def test_all_similar_texts_with_a_common_entry_are_linked(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(near_dup, "BLOCK_BYTES", block_bytes)
+    # made-up texts around one passage, so that many unlike texts have entries in common
+    rng = np.random.RandomState(3)
+    passage, texts = [f"p{i}" for i in range(30)], []
+    for _ in range(40):
+        own = [f"w{i}" for i in rng.randint(0, 500, 30)]
+        for _ in range(rng.randint(1, 5)):
+            copy = passage + own
+            for at in rng.randint(0, 60, rng.randint(0, 14)):
+                copy[at] = f"n{rng.randint(10**6)}"
+            texts.append(" ".join(copy))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sketch = {r.keeper.doc_id: set(r.sketch) for r in distinct_texts(docs).collect()}
+    first = {i: i for i in sketch}
+    for i, j in combinations(sorted(sketch), 2):
+        a, b = texts[i].split(), texts[j].split()
+        if sketch[i] & sketch[j] and banded_distance(a, b, 12) is not None:
+            low, high = sorted((first[i], first[j]))
+            first = {k: low if x == high else x for k, x in first.items()}
+    assert {r.doc_id: r.group_id for r in near_duplicate_report(docs).collect() if r.doc_id in first} == first
+
+
 def test_components_of_long_chains(spark):
     links = [(i, i + 1) for i in range(99)] + [(200 + i, 300 - i) for i in range(40)] + [(500, i) for i in range(501, 560)]
     rows = components(spark.createDataFrame(links, "text_id long, other long")).collect()
