@@ -81,7 +81,8 @@ LICENSES = (
     License("isc", "isc", "isc"),
     License("zlib", "zlib", "zlib|zlib libpng"),
     License("boost-1", "boost", "boost software license(?: version 1 0)?"),
-    License("python-2", "python", "python software foundation license(?: version 2)?|psf license(?: version 2)?"),
+    License("python-2", "python", "python software foundation license(?: version 2)?"),
+    License("python-2", "psf", "psf license(?: version 2)?"),
     License("php-3", "php", "php license version 3(?: 0[01])?"),
     License("postgresql", "postgresql", "postgresql"),
     License("openssl", "openssl", "openssl"),

@@ -6,7 +6,7 @@ import re
 
 import numpy as np
 
-from bibstats.llm.license_scan import BASE_PHRASES, rules, scan_licenses, scan_text
+from bibstats.llm.license_scan import BASE_PHRASES, LICENSES, rules, scan_licenses, scan_text
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -43,6 +43,15 @@ def test_labels_beyond_the_base():
     assert len(rules()) > 200
 
 
+def test_every_spelling_contains_its_keyword():
+    assert scan_text(b"Released under the PSF license version 2")["labels"] == "python-2"
+    for x in LICENSES:
+        fixed, groups = x.spellings, 1
+        while groups:
+            fixed, groups = re.subn(r"\([^()]*\)\??", "#", fixed)
+        assert all(x.keyword in re.sub(r".\?", "#", spelling) for spelling in fixed.split("|")), x
+
+
 def test_inner_detections_are_suppressed():
     found = scan_text(b"Released under the MIT License. See the MIT license for details.")
     assert [(x["first_word"], x["n_words"]) for x in found["detections"]] == [(0, 5), (1, 4), (5, 6)]
