@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bibstats.llm import (
+    alignment,
     boosted_rules,
     decontaminate,
     license_scan,
+    mixing,
     near_dup,
     packing,
     rule_ensemble,
@@ -61,3 +63,13 @@ def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 def suffix_array_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Remove every 100-byte string of the documents that occurred before."""
     return suffix_dedup.suffix_dedup_report(read_table(spark, sf_dir, "documents"))
+
+
+def source_mixing(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of each document a mix of all sources by their target weights takes."""
+    return mixing.mix_report(read_table(spark, sf_dir, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Align the tokens of a byte-level and a piece tokenizer in every document."""
+    return alignment.alignment_report(read_table(spark, sf_dir, "documents"), *alignment.tokenizer_paths())

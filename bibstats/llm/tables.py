@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from bibstats.session import run_folder
 
@@ -16,3 +17,23 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     path = run_folder(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def with_running_total(df: DataFrame, order: list[Column], value: Column, label: str) -> DataFrame:
+    """``df`` and ``before``, the sum of ``value`` over all rows that sort before a row.
+
+    Rows are sorted across all tasks and summed within each sorted part, so no task sees a
+    whole group however many rows agree in the first sort columns. Only the sums of the parts,
+    one row each, are put in line by a single task.
+    """
+    parts = staged(df.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()), label)
+    parts = parts.withColumn("_part", F.shiftright("_place", 33)).withColumn("_value", value.cast("bigint"))
+    in_line = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sums = parts.groupBy("_part").agg(F.sum("_value").alias("_sum"))
+    sums = sums.select("_part", F.coalesce(F.sum("_sum").over(in_line), F.lit(0)).alias("_earlier"))
+    within = Window.partitionBy("_part").orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        parts.withColumn("_within", F.coalesce(F.sum("_value").over(within), F.lit(0)))
+        .join(sums, "_part")
+        .select(*df.columns, (F.col("_earlier") + F.col("_within")).alias("before"))
+    )
