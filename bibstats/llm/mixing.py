@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bibstats.llm.tables import staged, with_running_total
+from bibstats.llm.tables import staged, with_running_totals
 
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
@@ -33,7 +33,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_rep
     over goes to the others by weight until no target is above its limit.
     """
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    sources = with_running_total(sources, [F.col("source").asc_nulls_last()], F.lit(1), "mix-sources")
+    sources = with_running_totals(sources, [F.col("source").asc_nulls_last()], "mix-sources", before=F.lit(1))
     weight = F.element_at(F.array(*[F.lit(w) for w in weights]), (F.col("before") % len(weights) + 1).cast("int"))
     sources = staged(sources.select("source", F.col("before").alias("source_no"), "source_size", weight.alias("weight")), "mix-weights")
     limit = F.col("source_size") * max_repeats
@@ -67,7 +67,7 @@ def slot_schedule(sources: DataFrame, block_words: int = BLOCK_WORDS) -> DataFra
         .select("source_no", "source_size", wanted.alias("wanted"), a_round.alias("a_round"), slots.alias("n_slots"))
         .where("n_slots > 0")
     )
-    plan = staged(with_running_total(plan, [F.col("source_no")], F.col("n_slots"), "mix-plan"), "mix-slots")
+    plan = staged(with_running_totals(plan, [F.col("source_no")], "mix-plan", before=F.col("n_slots")), "mix-slots")
     n_slots = plan.agg(F.coalesce(F.sum("n_slots"), F.lit(0))).first()[0]
     bits = max(1, (n_slots - 1).bit_length())
     # A source's cells are listed in two steps, so that one row never holds all cells of a large source.
@@ -81,7 +81,7 @@ def slot_schedule(sources: DataFrame, block_words: int = BLOCK_WORDS) -> DataFra
     # Cell c of the unit interval is the point whose number has the bits of c in reverse.
     slot = F.conv(F.reverse(F.lpad(F.bin("cell"), bits, "0")), 2, 10).cast("bigint")
     cells = cells.select("source_no", "source_size", "wanted", "a_round", F.col("before").alias("first_cell"), slot.alias("slot"))
-    ranked = with_running_total(cells, [F.col("source_no"), F.col("slot")], F.lit(1), "mix-ranks")
+    ranked = with_running_totals(cells, [F.col("source_no"), F.col("slot")], "mix-ranks", before=F.lit(1))
     rank = F.col("before") - F.col("first_cell")
     block = rank % F.col("a_round")
     earlier = F.floor(rank / F.col("a_round")) * F.col("source_size") + block * block_words
@@ -94,8 +94,8 @@ def place_documents(sizes: DataFrame, sources: DataFrame) -> DataFrame:
     The shuffle depends on ids alone, so it is the same in every run.
     """
     order = [F.col("source").asc_nulls_last(), F.xxhash64("doc_id"), F.col("doc_id"), F.col("size")]
-    placed = with_running_total(sizes, order, F.col("size"), "mix-documents")
-    firsts = with_running_total(sources, [F.col("source_no")], F.col("source_size"), "mix-starts")
+    placed = with_running_totals(sizes, order, "mix-documents", before=F.col("size"))
+    firsts = with_running_totals(sources, [F.col("source_no")], "mix-starts", before=F.col("source_size"))
     firsts = firsts.select(F.col("source").alias("of"), "source_no", "source_size", "target", F.col("before").alias("first"))
     return (
         placed.join(firsts, F.col("source").eqNullSafe(F.col("of")))
