@@ -26,7 +26,7 @@ from bibstats.llm import tokenizers
 from bibstats.llm.incidence import Rows, borders, product_sizes, row_products, spans, transposed_spans
 from bibstats.llm.tables import staged
 
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 2 << 20
 
 
 def _ids_as_text(n_ids: int) -> dict[str, np.ndarray]:

@@ -15,7 +15,7 @@ from bibstats.llm.incidence import borders
 # The split pattern of byte-level vocabularies of this kind.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Units kept with their pieces before the memory is emptied.
-KEPT_UNITS = 500_000
+KEPT_UNITS = 200_000
 
 
 def byte_letters() -> dict[str, int]:
