@@ -1,8 +1,8 @@
 """Group near-duplicate documents with ordered min-hash sketches and alignment.
 
-A sketch entry hashes the two phrases of a text that are smallest under one random order, in
-the order in which they stand in the text. Texts that agree in an entry are candidates; a
-banded word alignment then decides. Copies of one text count as a single text throughout.
+A sketch takes the phrases of a text that are smallest under several random orders. Every two
+phrases of one order make an entry, hashed in the order in which they stand in the text. Texts that
+agree in an entry are candidates; a banded word alignment then decides. Copies of one text count as a single text throughout.
 Candidates are first compared with the first or last text of their entry, which joins most
 groups; then all candidates that are still in different groups are compared with each other.
 """
@@ -10,6 +10,7 @@ groups; then all candidates that are still in different groups are compared with
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,11 @@ from bibstats.llm.edit_distance import banded_distance
 from bibstats.llm.tables import staged
 
 PHRASE_WORDS = 5
-#: Entries of a sketch. Texts that share 80 % of their phrases miss each other with odds of 1 to 10^10, at 50 % 1 to 1000.
-SKETCH_SIZE = 24
+#: Random orders of a sketch, and the smallest phrases taken under each. With a fifth of the words edited, about a fifth
+#: of the phrases stay in common; such texts then still agree in an entry in more than 95 of 100 cases.
+ORDERS, PER_ORDER = 16, 4
+#: Entries of a sketch.
+SKETCH_SIZE = ORDERS * PER_ORDER * (PER_ORDER - 1) // 2
 #: Least share of words that the alignment of two linked texts leaves unedited.
 SIMILARITY = 0.8
 #: Texts of one entry are compared in blocks of about this many bytes, so a task's memory stays bounded.
@@ -31,7 +35,7 @@ BLOCK_BYTES = 8 << 20
 PROFILE_SIZE = 256
 
 
-def ordered_min_hashes(words: np.ndarray, counts: np.ndarray, size: int = SKETCH_SIZE) -> np.ndarray:
+def ordered_min_hashes(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Sketch entries of each text that has words, a row for each such text.
 
     ``words`` holds the word hashes of all texts and ``counts`` their number in each. A
@@ -58,16 +62,21 @@ def ordered_min_hashes(words: np.ndarray, counts: np.ndarray, size: int = SKETCH
         places = np.flatnonzero(values == np.repeat(least, n_phrases))
         return places[np.searchsorted(owner[places], np.arange(len(counts)))]
 
-    sketches = np.empty((len(counts), size), np.uint64)
-    seeds = np.random.RandomState(11).randint(1, 2**63 - 1, (size, 2)).astype(np.uint64)
-    for entry, (flip, factor) in enumerate(seeds):
+    sketches = []
+    seeds = np.random.RandomState(11).randint(1, 2**63 - 1, (ORDERS, 2)).astype(np.uint64)
+    for flip, factor in seeds:
         values = (phrases ^ flip) * (factor | np.uint64(1))
-        one = smallest(values)
-        values[one] = np.iinfo(np.uint64).max
-        two = np.where(n_phrases > 1, smallest(values), one)
-        pair = mixed(phrases[np.minimum(one, two)] + factor) + phrases[np.maximum(one, two)]
-        sketches[:, entry] = mixed(pair)
-    return sketches
+        places = []
+        for _ in range(PER_ORDER):
+            places.append(smallest(values))
+            values[places[-1]] = np.iinfo(np.uint64).max
+        places[1] = np.where(n_phrases > 1, places[1], places[0])
+        for i, j in combinations(range(PER_ORDER), 2):
+            # a text with fewer phrases repeats its first entry
+            one, two = np.where(n_phrases > j, (places[i], places[j]), places[:2])
+            pair = mixed(phrases[np.minimum(one, two)] + factor) + phrases[np.maximum(one, two)]
+            sketches.append(mixed(pair))
+    return np.stack(sketches, axis=1)
 
 
 def text_id(text: Column | str = "text") -> Column:
@@ -104,7 +113,7 @@ def candidate_pairs(texts: DataFrame) -> DataFrame:
     largest, depending on the entry. Similar texts share many entries, so they meet in
     groups that hold nothing but their like.
     """
-    entries = texts.select("text_id", F.explode("sketch").alias("entry"))
+    entries = texts.select("text_id", F.explode(F.array_distinct("sketch")).alias("entry"))
     ends = entries.groupBy("entry").agg(F.min("text_id").alias("low"), F.max("text_id").alias("high")).where("low != high")
     ends = staged(ends.select("entry", F.when(F.col("entry") % 2 == 0, F.col("low")).otherwise(F.col("high")).alias("other")), "sketch-entries")
     return entries.join(ends, "entry").where("text_id != other").select("text_id", "other").distinct()
@@ -153,7 +162,7 @@ def links_between_groups(
     """Links (i, j) that join the groups of texts with ``entry`` in common as far as their alignments allow.
 
     Two texts are aligned unless they are in one group by then, their word counts alone need too
-    many edits, or an earlier entry of their sketches agrees too, where they meet as well. With
+    many edits, or they have a smaller entry in common too, where they meet as well. With
     ``sides``, only texts of different sides are compared. Texts whose entries are the most common
     go first: an original that all others were copied from joins them at once.
     """
@@ -172,8 +181,8 @@ def links_between_groups(
         if sides is not None:
             near &= sides != sides[i]
         near = np.flatnonzero(near)
-        same = sketches[near] == sketches[i]
-        near = near[sketches[i][same.argmax(axis=1)] == entry]
+        common = np.isin(sketches[near], sketches[i])
+        near = near[np.where(common, sketches[near], np.iinfo(np.int64).max).min(axis=1, initial=np.iinfo(np.int64).max) == entry]
         # an edit changes at most one counter up and one down
         apart = np.abs(profiles[near] - profiles[i]).sum(axis=1) + np.abs(counts[near] - counts[i])
         near = near[apart <= 2 * most[near]]
@@ -192,7 +201,7 @@ def remaining_links(texts: DataFrame, words: DataFrame, similarity: float = SIMI
     texts of a large entry are dealt to blocks, and every two blocks meet in a task of their own.
     """
     members = words.select("text_id", F.length("words").alias("size")).join(texts, "text_id")
-    entries = members.select("text_id", "first", "size", F.explode("sketch").alias("entry"))
+    entries = members.select("text_id", "first", "size", F.explode(F.array_distinct("sketch")).alias("entry"))
     row_bytes = F.col("size") + 8 * SKETCH_SIZE + 4 * PROFILE_SIZE
     mixed_entries = entries.groupBy("entry").agg(F.min("first").alias("low"), F.max("first").alias("high"), F.sum(row_bytes).alias("bytes"))
     mixed_entries = mixed_entries.where("low != high").select("entry", F.ceil(F.col("bytes") / BLOCK_BYTES).alias("blocks"))

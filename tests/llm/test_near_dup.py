@@ -66,6 +66,23 @@ def test_groups(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(group.values())
 
 
+@pytest.mark.parametrize("edited", [0.05, 0.1, 0.15, 0.2])
+def test_copies_with_up_to_a_fifth_of_the_words_edited_are_linked(spark, edited):
+    # made-up words; every second text is an edited copy of the one before it
+    rng = np.random.RandomState(int(100 * edited))
+    texts = []
+    for n in range(200):
+        original = [f"w{i}" for i in rng.randint(0, 10**5, 60 + n)]
+        copy = list(original)
+        for at in rng.choice(len(copy), int(edited * len(copy)), replace=False):
+            copy[at] = f"n{rng.randint(10**6)}"
+        texts += [" ".join(original), " ".join(copy)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    group = {r.doc_id: r.group_id for r in near_duplicate_report(docs).collect()}
+    assert sum(group[i + 1] == i for i in range(0, 400, 2)) >= 190
+    assert all(group[i] == i for i in range(0, 400, 2))
+
+
 def test_copies_changed_in_different_places(spark):
     # made-up words; copies with different blocks replaced are only similar to the original
     original = [f"w{i}" for i in range(1000)]
