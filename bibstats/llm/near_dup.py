@@ -170,6 +170,8 @@ def links_between_groups(
     owner = np.repeat(np.arange(len(words)), counts)
     profiles = np.bincount(owner * PROFILE_SIZE + np.concatenate(words) % PROFILE_SIZE, minlength=len(words) * PROFILE_SIZE)
     profiles = profiles.reshape(len(words), PROFILE_SIZE).astype(np.int32)
+    # Counters added up in fours differ by no more than the single ones, and are compared sooner.
+    coarse = np.minimum(profiles.reshape(len(words), -1, 4).sum(axis=2), np.iinfo(np.int16).max // 2).astype(np.int16)
     _, place, times = np.unique(sketches, return_inverse=True, return_counts=True)
     order = np.argsort(-times[place].reshape(sketches.shape).sum(axis=1), kind="stable")
 
@@ -181,14 +183,22 @@ def links_between_groups(
         if sides is not None:
             near &= sides != sides[i]
         near = np.flatnonzero(near)
+        for profile in (coarse, profiles):
+            # an edit changes at most one counter up and one down
+            apart = np.abs(profile[near] - profile[i]).sum(axis=1, dtype=np.int32) + np.abs(counts[near] - counts[i])
+            near = near[apart <= 2 * most[near]]
+        if not len(near):
+            continue
         common = np.isin(sketches[near], sketches[i])
-        near = near[np.where(common, sketches[near], np.iinfo(np.int64).max).min(axis=1, initial=np.iinfo(np.int64).max) == entry]
-        # an edit changes at most one counter up and one down
-        apart = np.abs(profiles[near] - profiles[i]).sum(axis=1) + np.abs(counts[near] - counts[i])
-        near = near[apart <= 2 * most[near]]
-        text = words[i].tolist() if len(near) else []
+        near = near[np.where(common, sketches[near], np.iinfo(np.int64).max).min(axis=1) == entry]
+        text = words[i].tolist()
+        known = np.zeros(1 << 16, bool)
+        known[words[i] & 0xFFFF] = True
         for j in near:
-            if groups[j] != groups[i] and banded_distance(text, words[j].tolist(), int(most[j])) is not None:
+            # every word that the other text lacks takes an edit
+            if groups[j] == groups[i] or np.count_nonzero(~known[words[j] & 0xFFFF]) > most[j]:
+                continue
+            if banded_distance(text, words[j].tolist(), int(most[j])) is not None:
                 links.append((i, j))
                 groups[groups == groups[j]] = groups[i]
     return links
@@ -200,11 +210,16 @@ def remaining_links(texts: DataFrame, words: DataFrame, similarity: float = SIMI
     Every two texts that agree in a sketch entry and are in different groups are compared. The
     texts of a large entry are dealt to blocks, and every two blocks meet in a task of their own.
     """
-    members = words.select("text_id", F.length("words").alias("size")).join(texts, "text_id")
-    entries = members.select("text_id", "first", "size", F.explode(F.array_distinct("sketch")).alias("entry"))
+    sized = words.select("text_id", F.length("words").alias("size")).join(texts, "text_id")
+    entries = sized.select("text_id", "first", "size", F.explode(F.array_distinct("sketch")).alias("entry"))
     row_bytes = F.col("size") + 8 * SKETCH_SIZE + 4 * PROFILE_SIZE
-    mixed_entries = entries.groupBy("entry").agg(F.min("first").alias("low"), F.max("first").alias("high"), F.sum(row_bytes).alias("bytes"))
-    mixed_entries = mixed_entries.where("low != high").select("entry", F.ceil(F.col("bytes") / BLOCK_BYTES).alias("blocks"))
+    members = F.struct(F.bit_xor(F.xxhash64("text_id")), F.bit_xor(F.xxhash64(F.lit(1), "text_id")), F.count(F.lit(1)))
+    mixed_entries = entries.groupBy("entry").agg(
+        F.min("first").alias("low"), F.max("first").alias("high"), F.sum(row_bytes).alias("bytes"), members.alias("members")
+    )
+    # Of all entries that the same texts have in common, the smallest stands for the others.
+    mixed_entries = mixed_entries.where("low != high").groupBy("members").agg(F.min(F.struct("entry", "bytes")).alias("entry")).select("entry.*")
+    mixed_entries = mixed_entries.select("entry", F.ceil(F.col("bytes") / BLOCK_BYTES).alias("blocks"))
     mixed_entries = staged(mixed_entries, "near-duplicate-mixed-entries")
     rows = entries.select("text_id", "entry").join(mixed_entries, "entry").join(texts, "text_id").join(words, "text_id")
     rows = rows.withColumn("block", F.expr("pmod(xxhash64(text_id), blocks)")).withColumn("facing", F.explode(F.expr("sequence(0L, blocks - 1)")))

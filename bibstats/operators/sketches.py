@@ -46,19 +46,19 @@ def approx_author_team_size_quantiles(pubs: DataFrame, accuracy: int = 10000) ->
     )
 
 
-def heavy_hitter_authors(pubs: DataFrame, share: float = 0.00075) -> DataFrame:
+def heavy_hitter_authors(pubs: DataFrame, share: float = 0.00075, tracked: int = 16384) -> DataFrame:
     """author and count_est for normalised names holding more than ``share`` of all positions.
 
-    One scan feeds both the per-name counts and the total: the hash aggregate
-    pre-counts names inside each task (memory per task bounded by its distinct
-    names, spilling past that), and the total is a one-row aggregate joined
-    back by broadcast. The default share sits between the 0.1% of positions a
-    heavy hitter must exceed and the 0.05% a reported name must reach.
+    A frequent-items sketch of at most ``tracked`` names reads every position once. Its memory is fixed, whatever
+    the number of names, and tasks send no more than their sketches. An estimate is never below the true count and
+    above it by at most 3.5 / ``tracked`` of all positions, about 0.02 % by default. So every name with a share of
+    ``share`` is reported, and none whose share is smaller by more than that error.
     """
-    auth = authorships(pubs).select(normalize_name("author").alias("author")).groupBy("author").count()
-    total = auth.agg(F.sum("count").alias("total"))
+    most = min(tracked, int(1 / share) + 1)
+    names = authorships(pubs).select(normalize_name("author").alias("author"))
+    found = names.agg(F.expr(f"approx_top_k(author, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("total"))
     return (
-        auth.crossJoin(F.broadcast(total))
-        .where(F.col("count") > F.lit(share) * F.col("total"))
-        .select("author", F.col("count").cast("long").alias("count_est"))
+        found.select("total", F.explode("top").alias("top"))
+        .where(F.col("top.count") > F.lit(share) * F.col("total"))
+        .select(F.col("top.item").alias("author"), F.col("top.count").alias("count_est"))
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bibstats.operators import authors, coauthors, contributors, graph, histograms, model, sketches, versions
+from bibstats.operators import authors, coauthors, contributors, graph, histograms, model, sketches, spans, versions
 from bibstats.session import run_folder
 from bibstats.sources import reports
 from bibstats.sources.tables import read_publications, read_record_updates
@@ -306,6 +306,13 @@ def approx_author_team_size_quantiles(spark: SparkSession, base_dir: str) -> Dat
     return sketches.approx_author_team_size_quantiles(_pubs(spark, base_dir))
 
 
+def author_team_stats_by_span(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Team-size statistics per normalised name and decade, from a stored table of yearly summaries."""
+    out = run_folder(spark, "yearly-summaries")
+    spans.yearly_summaries(_pubs(spark, base_dir)).repartitionByRange("year", "author").write.parquet(out)
+    return spans.team_stats_by_span(spark.read.parquet(out))
+
+
 def heavy_hitter_authors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Normalised names holding a noticeable share of all authorships."""
     return sketches.heavy_hitter_authors(_pubs(spark, base_dir))

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter, defaultdict
 
 import pytest
 
-from bibstats.functions import normalize_name
-from bibstats.operators import contributors, sketches
+from bibstats.functions import PUBLICATION_KINDS, normalize_name
+from bibstats.operators import contributors, sketches, spans
 from bibstats.plans import queries as q
 from bibstats.sources.tables import read_publications
 
@@ -71,6 +72,54 @@ def test_heavy_hitters_find_a_dominant_name(spark):
     assert got["hot name"] == 1000
 
 
+def test_heavy_hitters_keep_their_bounds_when_names_outgrow_the_sketch(spark):
+    # Made-up publications: 60 frequent names among 40,000 that occur once or twice.
+    names = [f"Often {i // 5 % 60}" if i % 5 == 0 else f"Rare {i * 7919 % 40009}" for i in range(60_000)]
+    df = spark.createDataFrame([("article", names[i : i + 3]) for i in range(0, len(names), 3)], "pub_type string, authors array<string>")
+    pubs = contributors.with_contributors(df.selectExpr("*", "cast(null as array<string>) as editors"))
+    counts = Counter(n.lower() for n in names)
+    got = {r.author: r.count_est for r in sketches.heavy_hitter_authors(pubs, share=0.002, tracked=4096).collect()}
+    assert set(got) == {f"often {i}" for i in range(60)}
+    assert all(counts[a] <= n <= counts[a] + 3.5 / 4096 * len(names) for a, n in got.items())
+
+
+def test_team_stats_by_span_keep_exact_counts_and_the_median_near(spark):
+    # Made-up publications: one name on 20,000 of them over 30 years, with teams of 1 to 90.
+    rows = [("article", ["Busy Name"] + ["x"] * (i * 37 % 90), [f" {1990 + i % 30}\t", "1900"]) for i in range(20_000)]
+    rows += [("article", ["Once", "busy name "], ["1995"]), ("article", ["Once"], ["19xx"]), ("article", ["Once"], None), ("www", ["Once"], ["1995"])]
+    df = spark.createDataFrame(rows, "pub_type string, authors array<string>, years array<string>")
+    pubs = contributors.with_contributors(df.selectExpr("*", "cast(null as array<string>) as editors"))
+    summaries = spans.yearly_summaries(pubs)
+    spans_of_years = [(1990, 1999), (1995, 2012), (2050, 2059)]
+    got = {(r.author, r.first_year): r for r in spans.team_stats_by_span(summaries, spans_of_years).collect() if r.author != "x"}
+    assert set(got) == {("busy name", 1990), ("busy name", 1995), ("once", 1990), ("once", 1995)}
+    assert tuple(got["once", 1990])[3:] == (1, 2, 2, 2.0, 2)
+    for first, last in spans_of_years[:2]:
+        values = sorted([1 + i * 37 % 90 for i in range(20_000) if first <= 1990 + i % 30 <= last] + [2])
+        r, n = got["busy name", first], len(values)
+        assert (r.n_values, r.min_size, r.max_size) == (n, values[0], values[-1]) and abs(r.mean_size - sum(values) / n) < 1e-9
+        low, high = values.index(r.median_size) + 1, n - values[::-1].index(r.median_size)
+        assert low - 0.01 * n <= (n + 1) // 2 <= high + 0.01 * n
+
+
+def test_team_stats_by_decade_over_the_tables(spark, odd_dir):
+    stats = q.author_team_stats_by_span(spark, odd_dir).collect()
+    pubs = spark.read.parquet(f"{odd_dir}/publications.parquet").collect()
+    strip = "".join(map(chr, range(33)))
+    values = {}
+    for p in pubs:
+        names = [a for a in ((p.editors if p.pub_type in ("book", "proceedings") else p.authors) or []) if a is not None]
+        year = ((p.years or [None])[0] or "").strip(strip)
+        if p.pub_type in PUBLICATION_KINDS and re.fullmatch("[0-9]{4}", year) and 1930 <= int(year) <= 2029:
+            for a in names:
+                values.setdefault((a.lower().strip(strip), int(year) // 10 * 10), []).append(len(names))
+    assert {(r.author, r.first_year): (r.n_values, r.min_size, r.max_size, round(r.mean_size, 6)) for r in stats} == {
+        k: (len(v), min(v), max(v), round(sum(v) / len(v), 6)) for k, v in values.items()
+    }
+    # Few values are kept whole, so their medians are exact.
+    assert all(r.median_size == sorted(values[r.author, r.first_year])[(r.n_values + 1) // 2 - 1] for r in stats if r.n_values < 500)
+
+
 def test_tsv_export_parses_back_to_the_histogram(spark, medium_dir):
     from bibstats.sources import reports
 
