@@ -247,7 +247,8 @@ def quality_verdict(trees: BoostedTrees, text: Column | str, least_score: float
 def quality_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Every document's id, statistics, score and verdict; a row for each row of ``docs``."""
     trees = fit_quality_trees(docs, labels)
-    return docs.select("doc_id", quality_verdict(trees, "text").alias("found")).select("doc_id", "found.*")
+    found = docs.select("doc_id", quality_verdict(trees, "text").alias("found"))
+    return found.select("doc_id", *[f"found.{c}" for c in (*COUNTS, "base_failed", "kept", "score")])
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:

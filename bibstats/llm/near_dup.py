@@ -141,6 +141,18 @@ def most_edits(one: np.ndarray | int, two: np.ndarray | int, similarity: float)
     return ((1 - similarity) * np.maximum(one, two) + 1e-9).astype(np.int64)
 
 
+def least_edits(one: np.ndarray, two: np.ndarray) -> int:
+    """A lower bound of the edits between two texts: no word that only one of them has can stay."""
+    longest = max(len(one), len(two))
+
+    def kept(text: np.ndarray, other: np.ndarray) -> int:
+        known = np.zeros(1 << 16, bool)
+        known[other & 0xFFFF] = True
+        return np.count_nonzero(known[text & 0xFFFF])
+
+    return longest - min(kept(one, two), kept(two, one))
+
+
 def verified_links(pairs: DataFrame, words: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The pairs whose word alignment leaves at least ``similarity`` of the longer text unedited."""
 
@@ -148,8 +160,9 @@ def verified_links(pairs: DataFrame, words: DataFrame, similarity: float = SIMIL
         for batch in batches:
             linked = []
             for a, b in zip(batch.column(2), batch.column(3)):
-                a, b = (np.frombuffer(x.as_py(), np.uint32).tolist() for x in (a, b))
-                linked.append(banded_distance(a, b, int(most_edits(len(a), len(b), similarity))) is not None)
+                a, b = (np.frombuffer(x.as_py(), np.uint32) for x in (a, b))
+                most = int(most_edits(len(a), len(b), similarity))
+                linked.append(least_edits(a, b) <= most and banded_distance(a.tolist(), b.tolist(), most) is not None)
             yield batch.select([0, 1]).filter(pa.array(linked, pa.bool_()))
 
     both = pairs.join(words, "text_id").join(words.toDF("other", "other_words"), "other")
@@ -192,11 +205,8 @@ def links_between_groups(
         common = np.isin(sketches[near], sketches[i])
         near = near[np.where(common, sketches[near], np.iinfo(np.int64).max).min(axis=1) == entry]
         text = words[i].tolist()
-        known = np.zeros(1 << 16, bool)
-        known[words[i] & 0xFFFF] = True
         for j in near:
-            # every word that the other text lacks takes an edit
-            if groups[j] == groups[i] or np.count_nonzero(~known[words[j] & 0xFFFF]) > most[j]:
+            if groups[j] == groups[i] or least_edits(words[i], words[j]) > most[j]:
                 continue
             if banded_distance(text, words[j].tolist(), int(most[j])) is not None:
                 links.append((i, j))

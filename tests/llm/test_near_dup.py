@@ -118,6 +118,13 @@ def test_all_similar_texts_with_a_common_entry_are_linked(spark, monkeypatch, bl
     assert {r.doc_id: r.group_id for r in near_duplicate_report(docs).collect() if r.doc_id in first} == first
 
 
+def test_the_lower_bound_never_exceeds_the_distance():
+    rng = np.random.RandomState(4)
+    for _ in range(300):
+        one, two = (rng.randint(0, 12, rng.randint(1, 15)).astype(np.uint32) for _ in range(2))
+        assert near_dup.least_edits(one, two) <= banded_distance(one.tolist(), two.tolist(), 15)
+
+
 def test_components_of_long_chains(spark):
     links = [(i, i + 1) for i in range(99)] + [(200 + i, 300 - i) for i in range(40)] + [(500, i) for i in range(501, 560)]
     rows = components(spark.createDataFrame(links, "text_id long, other long")).collect()
