@@ -1,29 +1,7 @@
 """Reading a bibliography XML dump stored as a table of text lines.
 
-The dump arrives as ``dump_lines(file_name, line_no, text)``; a file's document
-is its lines in ``line_no`` order joined by ``\\n``. Records may span many lines
-or share one, so framing them is a document-order scan. It runs distributed,
-and the result does not depend on how lines are split into blocks:
-
-1. **Tag events.** A JVM regex split finds the start and end tags of the ten
-   record kinds in every line, with their character offsets. Other lines
-   produce nothing. An end tag that breaks before its ``>`` is joined to the
-   line that has it.
-2. **Block transitions.** Lines are grouped into fixed blocks of
-   ``block_lines`` lines per file. For each block a small state machine
-   (outside a record, or inside a record of kind K) gives the block's exit
-   state for each of the 11 possible entry states. Groups are bounded by the
-   block size, whatever the file size.
-3. **Prefix over blocks.** The entry state of every block comes from composing
-   the transition vectors of the blocks before it, with a log-depth prefix
-   scan: ``ceil(log2(blocks per file))`` self-joins of the small block table.
-4. **Labelling.** Each block is scanned again from its entry state. Every
-   start tag met outside a record opens a record, and the first end tag of
-   that kind closes it. Opens and closes alternate, so the i-th close of a
-   file closes its i-th record. Records are numbered per file from a running
-   sum of opens per block.
-5. **Text.** Each record's lines are joined back to the line table and cut at
-   the tag offsets; a record cut off by the end of its file runs to the end.
+The dump arrives as ``dump_lines(file_name, line_no, text)``; :mod:`bibstats.sources.framing`
+cuts its records where the lines lie.
 
 Records are then parsed with ``from_xml`` after the named Latin-1 entities of
 the bibliography DTD are rewritten as numeric references. Records that are not
@@ -34,37 +12,13 @@ a reason instead of failing the job.
 from __future__ import annotations
 
 import html.entities
-import math
-import sys
-from functools import reduce
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bibstats.functions.kinds import PUBLICATION_KINDS, RECORD_KINDS
-from bibstats.session import checkpoint_root
-
-# The scan helpers below run in Python workers; shipping them by value means
-# executors need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-DEFAULT_BLOCK_LINES = 65536
-
-_KIND_ALT = "|".join(RECORD_KINDS)
-# Zero-width split before every start or end tag of a record kind; whole names only.
-# A tag's name may be the last thing on its line, with the attributes on the next.
-_SPLIT_BEFORE_TAG = rf"(?=</?(?:{_KIND_ALT})(?:[\s/>]|\z))"
-_START_TAG = rf"^<({_KIND_ALT})(?=[\s/>]|\z)"
-# An end tag may leave its ``>`` to a later line.
-_END_TAG = rf"^</({_KIND_ALT})\s*(?:>|\z)"
-_ANY_TAG = rf"</?(?:{_KIND_ALT})(?:[\s/>]|\z)"
-
-# Kind index used by the scan: 0 is "outside any record", 1..10 the record kinds.
-_KIND_INDEX = {k: i + 1 for i, k in enumerate(RECORD_KINDS)}
-_N_STATES = len(RECORD_KINDS) + 1
+from bibstats.functions.kinds import PUBLICATION_KINDS
+from bibstats.sources.framing import STRETCH_LINES, cut_records
 
 
 def latin1_entities() -> dict[str, int]:
@@ -88,275 +42,16 @@ def resolve_named_entities(xml: Column) -> Column:
     return F.when(xml.rlike("&[A-Za-z]"), out).otherwise(xml)
 
 
-# --------------------------------------------------------------------------- events
-
-
-def tag_events(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
-    """One row per record start or end tag: file_name, block, line_no, off, kind, is_end, end_line, end_off.
-
-    ``off`` is the 0-based character offset of the ``<`` in its line. An end tag
-    ends before offset ``end_off`` of ``end_line``; both are NULL while its ``>`` has
-    to be looked for on later lines. Lines without tags are filtered out before the split.
-    """
-    pieces = (
-        lines.where(F.col("text").rlike(_ANY_TAG))
-        .select("file_name", "line_no", F.split("text", _SPLIT_BEFORE_TAG, -1).alias("p"))
-        .select(
-            "file_name",
-            "line_no",
-            F.transform(
-                "p",
-                lambda x, i: F.struct(
-                    x.alias("piece"),
-                    F.aggregate(F.slice("p", 1, i), F.lit(0), lambda acc, y: acc + F.length(y)).alias("off"),
-                ),
-            ).alias("p"),
-        )
-        .select("file_name", "line_no", F.explode("p").alias("p"))
-        .select(
-            "file_name",
-            "line_no",
-            F.col("p.off").alias("off"),
-            F.regexp_extract("p.piece", _START_TAG, 1).alias("start_kind"),
-            F.regexp_extract("p.piece", _END_TAG, 1).alias("end_kind"),
-            F.regexp_extract("p.piece", _END_TAG, 0).alias("end_tag"),
-        )
-        .where((F.col("start_kind") != "") | (F.col("end_kind") != ""))
-    )
-    kind_index = F.create_map(*[x for k, i in _KIND_INDEX.items() for x in (F.lit(k), F.lit(i))])
-    is_end = F.col("end_kind") != ""
-    whole = F.col("end_tag").endswith(">")
-    return pieces.select(
-        "file_name",
-        (F.col("line_no") / F.lit(block_lines)).cast("long").alias("block"),
-        "line_no",
-        F.col("off").cast("int").alias("off"),
-        kind_index[F.when(is_end, F.col("end_kind")).otherwise(F.col("start_kind"))].cast("int").alias("kind"),
-        is_end.alias("is_end"),
-        F.when(whole, F.col("line_no")).alias("end_line"),
-        F.when(whole, F.col("off") + F.length("end_tag")).cast("int").alias("end_off"),
-    )
-
-
-def close_broken_end_tags(events: DataFrame, lines: DataFrame) -> DataFrame:
-    """``events`` with the ends of end tags whose ``>`` is on a later line; tags that never end are left out.
-
-    Only white space may stand between the name and the ``>``. Broken tags look at the next
-    line, and one line further for each blank one, so the loop is as long as the longest
-    run of blank lines inside a tag.
-    """
-    tag = ["file_name", "line_no", "off"]
-    begun = events.where(F.col("is_end") & F.col("end_line").isNull()).select(*tag, (F.col("line_no") + 1).alias("end_line"))
-    if begun.isEmpty():
-        return events
-    after = lines.where(F.col("text").rlike(r"^\s*(?:>|\z)")).select(
-        "file_name", F.col("line_no").alias("end_line"), F.length(F.regexp_extract("text", r"^\s*>", 0)).alias("end_off")
-    )
-    after = after.checkpoint()
-    ends = []
-    while not begun.isEmpty():
-        seen = begun.join(after, ["file_name", "end_line"]).checkpoint()
-        ends.append(seen.where("end_off > 0").select(*tag, F.struct("end_line", "end_off").alias("later")))
-        begun = seen.where("end_off = 0").select(*tag, (F.col("end_line") + 1).alias("end_line"))
-    closed = events.join(reduce(DataFrame.union, ends), tag, "left")
-    for column in ("end_line", "end_off"):
-        closed = closed.withColumn(column, F.coalesce(column, f"later.{column}"))
-    return closed.where(~F.col("is_end") | F.col("end_line").isNotNull()).select(*events.columns).checkpoint()
-
-
-# --------------------------------------------------------------------------- scan
-
-
-def _step(state: int, kind: int, is_end: bool) -> tuple[int, int]:
-    """One scan step: (new state, role) with role 1 for a record open and 2 for a close."""
-    if state == 0:
-        return (kind, 1) if not is_end else (0, 0)
-    if is_end and kind == state:
-        return 0, 2
-    return state, 0
-
-
-_TRANSITION_SCHEMA = "file_name string, block long, f array<int>"
-
-
-def _block_transitions(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Exit state of one block for each entry state (a vector of 11 states)."""
-    pdf = pdf.sort_values(["line_no", "off"], kind="stable")
-    kinds = pdf["kind"].to_numpy()
-    ends = pdf["is_end"].to_numpy()
-    f = []
-    for entry in range(_N_STATES):
-        s = entry
-        for k, e in zip(kinds, ends):
-            s = _step(s, int(k), bool(e))[0]
-        f.append(s)
-    return pd.DataFrame(
-        {"file_name": [pdf["file_name"].iloc[0]], "block": [int(pdf["block"].iloc[0])], "f": [f]}
-    )
-
-
-_LABEL_SCHEMA = (
-    "file_name string, block long, line_no long, off int, kind int, end_line long, end_off int, role int, opens long"
-)
-
-
-def _label_block(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Roles of one block's tags given its entry state; ``opens`` counts opens so far in the block."""
-    pdf = pdf.sort_values(["line_no", "off"], kind="stable")
-    s = int(pdf["entry"].iloc[0])
-    roles, opens, n = [], [], 0
-    for k, e in zip(pdf["kind"].to_numpy(), pdf["is_end"].to_numpy()):
-        s, role = _step(s, int(k), bool(e))
-        n += role == 1
-        roles.append(role)
-        opens.append(n)
-    out = pdf[["file_name", "block", "line_no", "off", "kind", "end_line", "end_off"]].copy()
-    out["role"] = roles
-    out["opens"] = opens
-    return out[out["role"] > 0]
-
-
-def _compose(first: Column, then: Column) -> Column:
-    """Transition vector of applying ``first`` and then ``then``."""
-    return F.transform(first, lambda s: F.element_at(then, s + 1))
-
-
-def block_entry_states(events: DataFrame) -> DataFrame:
-    """file_name, block, entry: the scan state at the start of every block holding tags.
-
-    Blocks without tags are identities and are skipped. Blocks are numbered
-    densely per file and a Hillis-Steele prefix composes the transition
-    vectors in ``ceil(log2(n))`` rounds of small self-joins.
-    """
-    trans = events.groupBy("file_name", "block").applyInPandas(_block_transitions, _TRANSITION_SCHEMA)
-    # Dense numbering of the blocks that hold tags, per file: a window over the
-    # block table (one row per block), not over lines or tags.
-    w = Window.partitionBy("file_name").orderBy("block")
-    checkpoint_root(events.sparkSession)
-    # The block table is read twice (its size, then the scan); checkpointing it
-    # keeps the tag extraction from running twice and cuts the lineage.
-    prefix = trans.withColumn("i", F.row_number().over(w) - 1).checkpoint()
-    n_max = prefix.agg(F.max("i")).first()[0]
-    rounds = 0 if n_max is None or n_max < 1 else int(math.ceil(math.log2(n_max + 1)))
-    p = prefix.select("file_name", "i", "block", F.col("f").alias("p"))
-    for r in range(rounds):
-        shift = 1 << r
-        prev = p.select(
-            "file_name", (F.col("i") + shift).alias("i"), F.col("p").alias("q")
-        )
-        # Each round reads the previous one twice; a checkpoint keeps the plan
-        # from doubling with every round.
-        p = (
-            p.join(prev, ["file_name", "i"], "left")
-            .select(
-                "file_name",
-                "i",
-                "block",
-                F.when(F.col("q").isNull(), F.col("p")).otherwise(_compose(F.col("q"), F.col("p"))).alias("p"),
-            )
-            .checkpoint()
-        )
-    # Entry state of block i is the inclusive prefix of block i-1 applied to state 0.
-    before = p.select("file_name", (F.col("i") + 1).alias("i"), F.element_at("p", 1).alias("entry"))
-    return (
-        p.select("file_name", "i", "block")
-        .join(before, ["file_name", "i"], "left")
-        .select("file_name", "block", F.coalesce("entry", F.lit(0)).cast("int").alias("entry"))
-    )
-
-
-def record_bounds(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
-    """One row per top-level record of any of the ten kinds, complete or cut off.
-
-    Columns: file_name, ordinal (1-based per file, document order), pub_type,
-    line_no and off of the start tag, end_line and end_off (exclusive) of the
-    end tag, and complete (false when the file ends first; the end columns are
-    then NULL).
-    """
-    # The tag events feed both the block prefix scan and the labelling; staging
-    # them once (about two rows per record) spares a second regex pass over the text.
-    checkpoint_root(lines.sparkSession)
-    events = close_broken_end_tags(tag_events(lines, block_lines).checkpoint(), lines)
-    entry = block_entry_states(events)
-    labelled = (
-        events.join(entry, ["file_name", "block"])
-        .groupBy("file_name", "block")
-        .applyInPandas(_label_block, _LABEL_SCHEMA)
-    )
-    per_block = labelled.groupBy("file_name", "block").agg(F.max("opens").alias("n_open"))
-    running = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    base = per_block.select(
-        "file_name", "block", F.coalesce(F.sum("n_open").over(running), F.lit(0)).alias("base")
-    )
-    tags = labelled.join(base, ["file_name", "block"]).withColumn(
-        "ordinal", (F.col("base") + F.col("opens")).cast("long")
-    )
-    kind_name = F.element_at(F.array(*[F.lit(k) for k in RECORD_KINDS]), F.col("kind"))
-    opens = tags.where(F.col("role") == 1).select(
-        "file_name", "ordinal", kind_name.alias("pub_type"), "line_no", "off"
-    )
-    closes = tags.where(F.col("role") == 2).select(
-        "file_name", "ordinal", "end_line", "end_off"
-    )
-    return opens.join(closes, ["file_name", "ordinal"], "left").withColumn(
-        "complete", F.col("end_line").isNotNull()
-    )
-
-
-def record_text(lines: DataFrame, bounds: DataFrame) -> DataFrame:
-    """Attach ``xml``, each record's exact source text, to ``bounds``.
-
-    A cut-off record runs to the end of its file. Every record is expanded to
-    its line numbers and joined to the lines on (file_name, line_no).
-    """
-    last = lines.groupBy("file_name").agg(F.max("line_no").alias("last_line"))
-    b = bounds.join(last, "file_name").withColumn(
-        "stop_line", F.coalesce("end_line", "last_line")
-    )
-    spans = b.select(
-        "file_name",
-        "ordinal",
-        "line_no",
-        "off",
-        "end_line",
-        "end_off",
-        F.explode(F.sequence("line_no", "stop_line")).alias("ln"),
-    )
-    joined = spans.join(
-        lines.select("file_name", F.col("line_no").alias("ln"), "text"), ["file_name", "ln"]
-    )
-    start = F.col("ln") == F.col("line_no")
-    end = F.col("ln") == F.col("end_line")
-    piece = (
-        F.when(start & end, F.substring("text", F.col("off") + 1, F.col("end_off") - F.col("off")))
-        .when(start, F.substring("text", F.col("off") + 1, 1 << 30))
-        .when(end, F.substring("text", F.lit(1), F.col("end_off")))
-        .otherwise(F.col("text"))
-    )
-    text = joined.groupBy("file_name", "ordinal").agg(
-        F.array_join(
-            F.transform(F.array_sort(F.collect_list(F.struct("ln", piece.alias("t")))), lambda x: x["t"]),
-            "\n",
-        ).alias("xml")
-    )
-    return bounds.join(text, ["file_name", "ordinal"])
-
-
-# --------------------------------------------------------------------------- public
-
-
-def frame_dump_records(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
+def frame_dump_records(lines: DataFrame, max_lines: int = STRETCH_LINES) -> DataFrame:
     """file_name, ordinal, line_no, pub_type, xml of every complete publication record."""
-    bounds = record_bounds(lines, block_lines).where(
-        F.col("complete") & F.col("pub_type").isin(*PUBLICATION_KINDS)
-    )
-    return record_text(lines, bounds).select("file_name", "ordinal", "line_no", "pub_type", "xml")
+    records = cut_records(lines, max_lines).where(F.col("complete") & F.col("pub_type").isin(*PUBLICATION_KINDS))
+    return records.select("file_name", "ordinal", "line_no", "pub_type", "xml")
 
 
-def dump_kind_counts(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
+def dump_kind_counts(lines: DataFrame, max_lines: int = STRETCH_LINES) -> DataFrame:
     """file_name, kind, n_records and n_complete per file and record kind (all ten kinds)."""
     return (
-        record_bounds(lines, block_lines)
+        cut_records(lines, max_lines, with_text=())
         .groupBy("file_name", F.col("pub_type").alias("kind"))
         .agg(
             F.count(F.lit(1)).alias("n_records"),
@@ -427,14 +122,13 @@ PUBLICATION_COLUMNS = (
 QUARANTINE_COLUMNS = ("file_name", "ordinal", "line_no", "pub_type", "reason", "xml")
 
 
-def parse_dump(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
+def parse_dump(lines: DataFrame, max_lines: int = STRETCH_LINES) -> DataFrame:
     """Every publication record of the dump, parsed, with ``reason`` set on rejects.
 
     Callers split it with :func:`accepted` and :func:`rejected`; persist or
     stage it first when both are needed, so the dump is parsed once.
     """
-    bounds = record_bounds(lines, block_lines).where(F.col("pub_type").isin(*PUBLICATION_KINDS))
-    return parse_records(record_text(lines, bounds))
+    return parse_records(cut_records(lines, max_lines).where(F.col("pub_type").isin(*PUBLICATION_KINDS)))
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -447,11 +141,11 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 
-def parse_dump_publications(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
+def parse_dump_publications(lines: DataFrame, max_lines: int = STRETCH_LINES) -> DataFrame:
     """Typed publications of the dump's accepted records."""
-    return accepted(parse_dump(lines, block_lines))
+    return accepted(parse_dump(lines, max_lines))
 
 
-def quarantine_bad_records(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
+def quarantine_bad_records(lines: DataFrame, max_lines: int = STRETCH_LINES) -> DataFrame:
     """Rejected publication records with their reason."""
-    return rejected(parse_dump(lines, block_lines))
+    return rejected(parse_dump(lines, max_lines))

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bibstats.session import checkpoint_root
 from bibstats.sources import dump
+from bibstats.sources.framing import in_file_order
 from bibstats.sources.reports import path_exists
 from bibstats.streaming.batches import read_batches, write_batch
 from bibstats.streaming.feed import stream_path
@@ -61,7 +62,9 @@ def ingest_batch(lines: DataFrame, batch_id: int, folder: str) -> None:
 
     kept = read_batches(spark, f"{folder}/lines", LINES_SCHEMA).where(F.col("batch_id").isin([*before, batch_id]))
     grown = kept.where(F.col("batch_id") == batch_id).select("file_name").distinct()
-    parsed = dump.parse_dump(kept.join(grown, "file_name", "left_semi").drop("batch_id")).checkpoint()
+    # The kept lines lie scattered over the files of several batches.
+    whole = in_file_order(kept.join(grown, "file_name", "left_semi").drop("batch_id"))
+    parsed = dump.parse_dump(whole).checkpoint()
     write_batch(parsed.where("reason IS NULL").select("file_name", *dump.PUBLICATION_COLUMNS), f"{folder}/publications", batch_id)
     write_batch(dump.rejected(parsed), f"{folder}/quarantine", batch_id)
     write_batch(grown, f"{folder}/files", batch_id)

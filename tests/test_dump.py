@@ -6,13 +6,16 @@ several block sizes, down to blocks far smaller than one record.
 
 from __future__ import annotations
 
+import random
+
 import dump_oracle
 import pytest
 
-from bibstats.functions.kinds import PUBLICATION_KINDS
+from bibstats.functions.kinds import PUBLICATION_KINDS, RECORD_KINDS
 from bibstats.plans import dump_jobs
 from bibstats.session import run_folder
 from bibstats.sources import dump
+from bibstats.sources.framing import cut_records
 from bibstats.sources.tables import read_dump_lines
 
 
@@ -26,15 +29,15 @@ def odd_lines(spark, odd_dir):
     return _lines(spark, odd_dir)
 
 
-@pytest.mark.parametrize("block_lines", [dump.DEFAULT_BLOCK_LINES, 500, 37])
-def test_framing_matches_oracle_for_any_block_size(spark, odd_lines, block_lines):
+@pytest.mark.parametrize("max_lines", [dump.STRETCH_LINES, 500, 37])
+def test_framing_matches_oracle_for_any_block_size(spark, odd_lines, max_lines):
     df, rows = odd_lines
     expected = sorted(
         (r["file_name"], r["ordinal"], r["line_no"], r["pub_type"], r["xml"])
         for r in dump_oracle.frame(rows)
         if r["complete"] and r["pub_type"] in PUBLICATION_KINDS
     )
-    got = sorted(tuple(r) for r in dump.frame_dump_records(df, block_lines).collect())
+    got = sorted(tuple(r) for r in dump.frame_dump_records(df, max_lines).collect())
     assert got == expected
 
 
@@ -70,8 +73,8 @@ def test_records_sharing_and_spanning_lines(spark):
     assert kinds == {"article": (1, 1), "book": (1, 1), "www": (1, 1), "inproceedings": (1, 0)}
 
 
-@pytest.mark.parametrize("block_lines", [dump.DEFAULT_BLOCK_LINES, 3, 1])
-def test_tags_broken_at_line_ends(spark, block_lines):
+@pytest.mark.parametrize("max_lines", [dump.STRETCH_LINES, 3, 1])
+def test_tags_broken_at_line_ends(spark, max_lines):
     # Made-up dump: tags that go on in a later line, also after blank lines, and an end tag that never ends.
     text = """<bibliography>
 <article
@@ -95,7 +98,26 @@ key="b/2"></book
     framed = dump_oracle.frame(rows)
     want = [(r["file_name"], r["ordinal"], r["line_no"], r["pub_type"], r["xml"]) for r in framed if r["complete"] and r["pub_type"] != "www"]
     assert [w[3] for w in want] == ["article", "book", "article", "phdthesis"]
-    assert sorted(tuple(r) for r in dump.frame_dump_records(df, block_lines).collect()) == want
+    assert sorted(tuple(r) for r in dump.frame_dump_records(df, max_lines).collect()) == want
+
+
+@pytest.mark.parametrize("max_lines", [dump.STRETCH_LINES, 4, 1])
+def test_any_mix_of_tags_is_cut_alike(spark, max_lines):
+    # Made-up files of random tags: nested, unopened, unclosed and broken ones, in lines that do not lie in order.
+    rng = random.Random(5)
+    parts = ["<article>", "<article", "</article>", "</article", ">", " ", "", "text", "<book>", "</book>", "</book", "<booktitle>", "<www/>", "</www>"]
+    rows = [
+        (f"f{name}", line_no, "".join(rng.choices(parts, k=rng.randrange(4))))
+        for name in range(300)
+        for line_no in range(1, rng.randrange(2, 14))
+    ]
+    rows += [(f"f{name}", 14, "end") for name in range(300)]
+    want = sorted((r["file_name"], r["ordinal"], r["line_no"], r["pub_type"], r["complete"], r["xml"]) for r in dump_oracle.frame(rows))
+    if max_lines == 4:
+        rng.shuffle(rows)
+    df = spark.createDataFrame(rows, "file_name string, line_no long, text string")
+    got = cut_records(df, max_lines, with_text=RECORD_KINDS)
+    assert sorted(map(tuple, got.select("file_name", "ordinal", "line_no", "pub_type", "complete", "xml").collect())) == want
 
 
 def test_parse_matches_oracle(spark, odd_lines):
