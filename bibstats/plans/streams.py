@@ -47,9 +47,15 @@ def stream_late_update_quarantine(spark: SparkSession, base_dir: str) -> DataFra
 
 
 def stream_daily_change_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """On-time changes per UTC day and op, with the days that are still open at the end."""
+    """On-time changes per UTC day and op, with the days that are still open at the end.
+
+    Final days are published once under ``table/final``; late changes go to the quarantine table ``late``.
+    """
     out = run_folder(spark, "daily-changes")
-    _run(fs.daily_change_counts(_feed(spark, base_dir), f"{out}/table", f"{out}/checkpoint"))
+    feed = _feed(spark, base_dir)
+    late = fs.quarantine_late_changes(feed, f"{out}/late", f"{out}/checkpoint-late")
+    _run(fs.daily_change_counts(feed, f"{out}/table", f"{out}/checkpoint"))
+    _run(late)
     return fs.read_daily_counts(spark, f"{out}/table")
 
 

@@ -10,7 +10,7 @@ loses nor repeats a change:
 * ``quarantine_late_changes``: append changes that arrived more than a day
   after they happened to an audit table.
 * ``daily_change_counts``: count on-time changes per UTC day and operation,
-  whatever the order in which they arrive.
+  whatever the order in which they arrive, and publish each day once when it is final.
 * ``current_publications``: keep one row per key holding its last change
   (greatest changed_at, then update_id).
 * ``live_totals``: keep running totals per name and team size that take back a key's
@@ -31,7 +31,8 @@ from pyspark.sql.streaming import StreamingQuery
 from bibstats.functions import PUBLICATION_KINDS, contributors_col, credit_col, normalize_name
 from bibstats.operators.authors import stats_of_counts
 from bibstats.operators.versions import FEED_COLUMNS
-from bibstats.streaming.batches import latest_rows, read_batches, write_batch
+from bibstats.sources.reports import path_exists
+from bibstats.streaming.batches import compact, latest_rows, read_batches, write_batch
 
 FEED_SCHEMA = (
     "update_id bigint, pub_key string, op string, changed_at timestamp, received_at timestamp, "
@@ -39,6 +40,8 @@ FEED_SCHEMA = (
     "years array<string>, journals array<string>, booktitles array<string>"
 )
 
+_CURRENT_SCHEMA = FEED_SCHEMA.replace("received_at timestamp, ", "")
+
 # A change is late when it arrives more than this long after it happened.
 LATE_AFTER_SECONDS = 24 * 3600
 
@@ -47,6 +50,7 @@ _TOTALS_SCHEMA = "author string, n_authors int, score double, n_authorships bigi
 
 _ON_TIME_SCHEMA = "op string, update_id bigint, pub_key string, changed_at timestamp, day date"
 _DAILY_SCHEMA = "day date, op string, n_changes bigint, n_keys bigint, newest timestamp"
+_FINAL_SCHEMA = "day date, op string, n_changes bigint, n_keys bigint"
 
 CURRENT_COLUMNS = (
     "pub_key", "update_id", "changed_at", "mdate", "pub_type", "title", "authors", "editors", "years", "journals", "booktitles"
@@ -150,8 +154,11 @@ def count_touched_days(batch: DataFrame, batch_id: int, folder: str) -> None:
     Changes are stored by day, so only the touched days are read back. Each key is counted
     first, so that redelivered changes and much-changed keys cost little.
     """
+    spark = batch.sparkSession
+    if batch_id > 0:
+        compact(spark, f"{folder}/counts", _DAILY_SCHEMA, batch_id, lambda rows: latest_rows(rows, "day", "op"))
     write_batch(batch, f"{folder}/changes", batch_id, "day")
-    changes = read_batches(batch.sparkSession, f"{folder}/changes", _ON_TIME_SCHEMA).where(F.col("batch_id") <= batch_id)
+    changes = read_batches(spark, f"{folder}/changes", _ON_TIME_SCHEMA).where(F.col("batch_id") <= batch_id)
     touched = [r.day for r in changes.where(F.col("batch_id") == batch_id).select("day").distinct().collect()]
     per_key = (
         changes.where(F.col("day").isin(touched))
@@ -162,10 +169,33 @@ def count_touched_days(batch: DataFrame, batch_id: int, folder: str) -> None:
         F.sum("n").alias("n_changes"), F.count("pub_key").alias("n_keys"), F.max("newest").alias("newest")
     )
     write_batch(counts, f"{folder}/counts", batch_id)
+    publish_final_days(spark, batch_id, folder)
+
+
+def publish_final_days(spark: SparkSession, batch_id: int, folder: str) -> None:
+    """Write the days that a micro-batch made final and that no earlier one published."""
+    days = read_daily_counts(spark, folder, final_only=True)
+    if batch_id > 0 and path_exists(spark, f"{folder}/final"):
+        published = read_batches(spark, f"{folder}/final", _FINAL_SCHEMA).where(F.col("batch_id") < batch_id)
+        days = days.join(published.select("day").distinct(), "day", "left_anti")
+    write_batch(days, f"{folder}/final", batch_id)
+
+
+def read_final_days(spark: SparkSession, folder: str) -> DataFrame:
+    """day, op, n_changes, n_keys of each final day, as it was published.
+
+    Files processed out of order can still bring on-time changes of a published day. These are
+    in :func:`read_daily_counts`, while the published rows stay as they are.
+    """
+    return read_batches(spark, f"{folder}/final", _FINAL_SCHEMA).drop("batch_id")
 
 
 def daily_change_counts(feed: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Count on-time changes per day and op under ``folder``; read them with :func:`read_daily_counts`."""
+    """Count on-time changes per day and op under ``folder``.
+
+    Read all days so far with :func:`read_daily_counts` and the final ones with
+    :func:`read_final_days`. Late changes are left to :func:`quarantine_late_changes`.
+    """
     on_time = feed.where(~is_late()).select("op", "update_id", "pub_key", "changed_at", _utc_day(F.col("changed_at")).alias("day"))
     return (
         _start(on_time, checkpoint, trigger)
@@ -213,20 +243,27 @@ def current_state_stream(feed: DataFrame) -> DataFrame:
     )
 
 
+def write_current(batch: DataFrame, batch_id: int, table: str) -> None:
+    """Write the last changes of the keys of a micro-batch."""
+    if batch_id > 0:
+        compact(batch.sparkSession, table, _CURRENT_SCHEMA, batch_id, lambda rows: latest_rows(rows, "pub_key"))
+    write_batch(batch, table, batch_id)
+
+
 def current_publications(
     feed: DataFrame, table: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Write each changed key's last change to ``table``; read it with :func:`read_current`."""
     return (
         _start(current_state_stream(feed), checkpoint, trigger, mode="update")
-        .foreachBatch(lambda batch, batch_id: write_batch(batch, table, batch_id))
+        .foreachBatch(lambda batch, batch_id: write_current(batch, batch_id, table))
         .start()
     )
 
 
 def read_current(spark: SparkSession, table: str) -> DataFrame:
     """The current records: keys whose last change is an upsert."""
-    return latest_rows(spark.read.parquet(table), "pub_key").where(F.col("op") == "upsert").select(*CURRENT_COLUMNS)
+    return latest_rows(read_batches(spark, table, _CURRENT_SCHEMA), "pub_key").where(F.col("op") == "upsert").select(*CURRENT_COLUMNS)
 
 
 # --------------------------------------------------------------------------- live totals
@@ -253,8 +290,20 @@ def replaced_versions(versions: DataFrame, batch_id: int) -> DataFrame:
     return moved.select(F.inline(F.array(*signed))).where("size(contributors) > 0")
 
 
+def _last_versions(versions: DataFrame) -> DataFrame:
+    return versions.groupBy("pub_key").agg(F.max("version").alias("version"))
+
+
+def _summed_totals(totals: DataFrame) -> DataFrame:
+    sums = [F.sum(c).alias(c) for c in ("score", "n_authorships", "n_publications")]
+    return totals.groupBy("author", "n_authors").agg(*sums).where("n_authorships > 0")
+
+
 def add_to_totals(batch: DataFrame, batch_id: int, folder: str) -> None:
     """Write what a micro-batch of changes adds to the totals and takes back from them."""
+    if batch_id > 0:
+        compact(batch.sparkSession, f"{folder}/versions", _VERSION_SCHEMA, batch_id, _last_versions)
+        compact(batch.sparkSession, f"{folder}/totals", _TOTALS_SCHEMA, batch_id, _summed_totals)
     version = F.max(F.struct("changed_at", "update_id", "contributors")).alias("version")
     write_batch(batch.groupBy("pub_key").agg(version), f"{folder}/versions", batch_id)
     versions = read_batches(batch.sparkSession, f"{folder}/versions", _VERSION_SCHEMA)

@@ -20,6 +20,7 @@ from bibstats.operators.contributors import with_contributors
 from bibstats.plans.sql import reference_sql
 from bibstats.sources import dump
 from bibstats.sources.tables import read_dump_lines, table_path
+from bibstats.streaming import batches
 from bibstats.streaming import feed as fs
 from bibstats.streaming import ingest
 
@@ -88,6 +89,46 @@ def test_daily_counts_hold_all_on_time_changes(spark, odd_dir, tmp_path, reverse
     final = set(fs.read_daily_counts(spark, f"{out}/daily", final_only=True).collect())
     last = max(r.day for r in days.collect())
     assert final == {r for r in days.collect() if (last - r.day).days >= 2}
+    published = fs.read_final_days(spark, f"{out}/daily").collect()
+    assert sorted((r.day, r.op) for r in published) == sorted({(r.day, r.op) for r in final})
+    if not reverse:
+        assert set(published) == final
+
+
+@pytest.mark.parametrize("fails_at", [None, 3])
+def test_snapshots_replace_earlier_batches(spark, odd_dir, tmp_path, monkeypatch, fails_at):
+    feed_dir, out = tmp_path / "feed", str(tmp_path)
+    monkeypatch.setattr(batches, "SNAPSHOT_EVERY", 2)
+    last_versions, seen = fs._last_versions, []
+
+    def merge(rows):
+        # Each merge reads the last snapshot and the two batches after it, whatever came before.
+        seen.append(sorted(r.batch_id for r in rows.select("batch_id").distinct().collect()))
+        if len(seen) == fails_at:
+            (tmp_path / "live" / "versions-snapshots" / "5").mkdir()
+            raise OSError("made-up failure")
+        return last_versions(rows)
+
+    monkeypatch.setattr(fs, "_last_versions", merge)
+    feed_dir.mkdir()
+    table = pq.read_table(table_path(odd_dir, "record_updates"))
+    step = -(-table.num_rows // 8)
+    for i in range(8):
+        pq.write_table(table.slice(i * step, step), feed_dir / f"part-{i}.parquet")
+
+    def run():
+        fs.live_totals(_feed(spark, feed_dir), f"{out}/live", f"{out}/ck-live").awaitTermination()
+
+    if fails_at:
+        with pytest.raises(StreamingQueryException):
+            run()
+    run()
+    fs.current_publications(_feed(spark, feed_dir), f"{out}/current", f"{out}/ck-current").awaitTermination()
+    assert seen == [[0, 1], [1, 2, 3], [3, 4, 5]] + ([[3, 4, 5]] if fails_at else [])
+    assert batches.newest_snapshot(spark, f"{out}/live/versions") == 5
+    assert diff(fs.read_current(spark, f"{out}/current"), odd_dir, reference_sql("stream_current_publications")) is None
+    assert diff(fs.read_live_histogram(spark, f"{out}/live"), odd_dir, reference_sql("stream_team_size_histogram")) is None
+    assert diff(fs.read_live_scores(spark, f"{out}/live"), odd_dir, reference_sql("stream_authorship_scores")) is None
 
 
 def test_a_batch_that_fails_midway_loses_no_key(spark, odd_dir, tmp_path, monkeypatch):
