@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bibstats.operators import authors, coauthors, contributors, graph, histograms, model, sketches, spans, versions
-from bibstats.session import run_folder
+from bibstats.operators import authors, coauthors, contributors, graph, histograms, misspellings, model, sketches, spans, venues, versions
+from bibstats.session import checkpoint_root, run_folder
 from bibstats.sources import reports
 from bibstats.sources.tables import read_publications, read_record_updates
 
@@ -371,3 +371,20 @@ def collaboration_distance(spark: SparkSession, base_dir: str) -> DataFrame:
 def coauthor_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     """Random-walk centrality in the weighted co-author network."""
     return graph.coauthor_rank(_pubs(spark, base_dir))
+
+
+def coauthor_turnover(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Co-authors that every author gains and loses from one year to the next."""
+    checkpoint_root(spark)
+    return coauthors.coauthor_turnover(_pubs(spark, base_dir))
+
+
+def misspelt_author_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of author names within two edits of each other, which may split one person's results."""
+    checkpoint_root(spark)
+    return misspellings.misspelt_author_names(_pubs(spark, base_dir))
+
+
+def related_venues(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Journals and conferences that share authors."""
+    return venues.related_venues(_pubs(spark, base_dir))
