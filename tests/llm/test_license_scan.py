@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pytest
 
-from bibstats.llm.license_scan import BASE_PHRASES, LICENSES, rules, scan_licenses, scan_text
+from bibstats.llm.license_scan import BASE_PHRASES, GATES, LICENSES, NOTICES, SHORT_NAMES, rules, scan_licenses, scan_text
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -43,13 +44,46 @@ def test_labels_beyond_the_base():
     assert len(rules()) > 200
 
 
+STATEMENTS = {
+    "Licensed under the GPLv2": "gpl-2",
+    "This library is GNU GPL version 3": "gpl-3",
+    "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.": "gpl,gpl-2",
+    "distributed under the BSD license": "bsd",
+    "the terms of the Mozilla Public License, v. 2.0.": "mpl-2",
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the Software)": "mit",
+    "Redistribution and use in source and binary forms, with or without modification, are permitted": "bsd",
+    "https://creativecommons.org/licenses/by-sa/4.0/": "cc-by-sa",
+    "http://www.apache.org/licenses/LICENSE-2.0": "apache-2",
+    "This is free and unencumbered software released into the public domain.": "unlicense",
+    "SPDX-License-Identifier: LGPL-2.1-or-later": "lgpl-2",
+    "It was provided by the general public, as is usual.": "",
+    "Permission to build was granted by the city; all rights of way stay.": "",
+}
+
+
+@pytest.mark.parametrize("text", STATEMENTS)
+def test_common_statements(text):
+    assert scan_text(text.encode())["labels"] == STATEMENTS[text]
+
+
+def fixed_part(pattern):
+    """A pattern with its groups and optional characters replaced, which every match contains."""
+    groups = 1
+    while groups:
+        pattern, groups = re.subn(r"\([^()]*\)\??", "#", pattern)
+    return re.sub(r".\?", "#", pattern)
+
+
+def test_notices_contain_their_keywords():
+    for x in (*NOTICES, *SHORT_NAMES):
+        assert len(x.keyword) > 2 and x.keyword in fixed_part(x.pattern), x
+        assert any(gate.decode() in fixed_part(x.pattern) for gate in GATES), x
+
+
 def test_every_spelling_contains_its_keyword():
     assert scan_text(b"Released under the PSF license version 2")["labels"] == "python-2"
     for x in LICENSES:
-        fixed, groups = x.spellings, 1
-        while groups:
-            fixed, groups = re.subn(r"\([^()]*\)\??", "#", fixed)
-        assert all(x.keyword in re.sub(r".\?", "#", spelling) for spelling in fixed.split("|")), x
+        assert all(x.keyword in spelling for spelling in fixed_part(x.spellings).split("|")), x
 
 
 def test_inner_detections_are_suppressed():
