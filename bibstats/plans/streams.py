@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bibstats.session import run_folder
-from bibstats.sources.tables import table_path
+from bibstats.sources.tables import read_publications, table_path
+from bibstats.streaming import collaborations
 from bibstats.streaming import feed as fs
 from bibstats.streaming import ingest
 
@@ -59,6 +60,14 @@ def stream_daily_change_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return fs.read_daily_counts(spark, f"{out}/table")
 
 
+def stream_new_collaborations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of authors who publish together for the first time in the feed."""
+    out = run_folder(spark, "new-collaborations")
+    pubs = read_publications(spark, base_dir)
+    _run(collaborations.new_collaborations(_feed(spark, base_dir), pubs, f"{out}/tables", f"{out}/checkpoint"))
+    return collaborations.read_new_collaborations(spark, f"{out}/tables")
+
+
 def stream_current_publications(spark: SparkSession, base_dir: str) -> DataFrame:
     """The current record of every key after the feed."""
     out = run_folder(spark, "current-publications")

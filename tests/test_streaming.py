@@ -19,8 +19,8 @@ from bibstats.operators.authors import author_team_stats
 from bibstats.operators.contributors import with_contributors
 from bibstats.plans.sql import reference_sql
 from bibstats.sources import dump
-from bibstats.sources.tables import read_dump_lines, table_path
-from bibstats.streaming import batches
+from bibstats.sources.tables import read_dump_lines, read_publications, table_path
+from bibstats.streaming import batches, collaborations
 from bibstats.streaming import feed as fs
 from bibstats.streaming import ingest
 
@@ -131,6 +131,20 @@ def test_snapshots_replace_earlier_batches(spark, odd_dir, tmp_path, monkeypatch
     assert diff(fs.read_live_scores(spark, f"{out}/live"), odd_dir, reference_sql("stream_authorship_scores")) is None
 
 
+@pytest.mark.parametrize("reverse", [False, True])
+def test_new_collaborations_are_reported_once(spark, odd_dir, tmp_path, reverse):
+    feed_dir, out = tmp_path / "feed", str(tmp_path)
+    pubs = read_publications(spark, odd_dir)
+
+    def run():
+        collaborations.new_collaborations(_feed(spark, feed_dir), pubs, f"{out}/pairs", f"{out}/ck").awaitTermination()
+
+    _arrive_and_run(_feed_pieces(odd_dir, reverse), feed_dir, run)
+    pairs = collaborations.read_new_collaborations(spark, f"{out}/pairs")
+    assert diff(pairs, odd_dir, reference_sql("stream_new_collaborations")) is None
+    assert pairs.count() > 0
+
+
 def test_a_batch_that_fails_midway_loses_no_key(spark, odd_dir, tmp_path, monkeypatch):
     feed_dir, out = tmp_path / "feed", str(tmp_path)
     write, written = fs.write_batch, []
