@@ -21,10 +21,10 @@ from bibstats.llm.edit_distance import best_stretch
 
 #: Edited words allowed, as a share of an item's words.
 ERROR_SHARE = 0.2
-#: Items with fewer words say too little to tell a leak from chance.
-MIN_ITEM_WORDS = 5
-#: Benchmark items that travel to the executors at once; more are searched in further passes.
-BLOCK_ITEMS = 20_000
+#: Benchmark texts that travel to the executors at once, in bytes; more are searched in further passes.
+BLOCK_BYTES = 8 << 20
+#: What an item takes beside its text, so that many short ones are bounded too.
+ITEM_BYTES = 256
 _FLAG_BITS = 22
 
 
@@ -51,7 +51,7 @@ class LeakFinder:
             budget = int(error_share * len(words))
             self.items.append(words.tolist())
             self.budgets.append(budget)
-            if len(words) < MIN_ITEM_WORDS:
+            if not len(words):
                 continue
             cuts = np.linspace(0, len(words), budget + 2).astype(int)
             for start, end, key in zip(cuts[:-1], cuts[1:], span_hashes(words, cuts[:-1], cuts[1:]).tolist()):
@@ -98,26 +98,33 @@ class LeakFinder:
         return min(found, default=None)
 
 
-def item_blocks(benchmark: DataFrame, block_items: int = BLOCK_ITEMS) -> Iterator[list[Row]]:
-    """The distinct items with a text, in blocks of about ``block_items``."""
+def item_blocks(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> Iterator[list[Row]]:
+    """The distinct items with a text, in blocks that hold half of ``block_bytes`` on average.
+
+    Items are dealt by hash, so blocks hardly ever exceed ``block_bytes`` unless one item does.
+    """
     items = benchmark.select("item_id", "text").where("text IS NOT NULL").distinct()
-    n_blocks = -(-items.count() // block_items)
+    total = items.agg(F.sum(F.octet_length("text") + F.lit(ITEM_BYTES))).first()[0] or 0
+    n_blocks = 1 if total <= block_bytes else -(-2 * total // block_bytes)
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
-    for i in range(n_blocks):
-        yield items.where(block == i).collect()
+    for i in range(n_blocks if total else 0):
+        found = items.where(block == i).collect()
+        if found:
+            yield found
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Pairs of a document and a benchmark item it contains: (doc_id, item_id, n_edits, first_word, n_words).
 
     Words are compared without case and punctuation. For an item that a text holds several
     times the stretch with the fewest edits is given, the first of equal ones. Rows of
     ``docs`` are judged one by one, so repeated rows give repeated pairs. Null texts hold
-    nothing, and items without a text or with under five words are not searched.
+    nothing, and items without words are never found. The edits allowed are rounded down, so
+    items of one to four words are only found unchanged.
     """
     schema = "doc_id bigint, item_id bigint, n_edits int, first_word bigint, n_words int"
     pairs = docs.sparkSession.createDataFrame([], schema)
-    for items in item_blocks(benchmark, block_items):
+    for items in item_blocks(benchmark, block_bytes):
         finder, ids = LeakFinder([r.text for r in items]), [r.item_id for r in items]
 
         def search(batches: Iterator[pa.RecordBatch], finder=finder, ids=ids) -> Iterator[pa.RecordBatch]:
@@ -143,8 +150,8 @@ def has_leak(finder: LeakFinder, text: Column | str) -> Column:
     return leaks(text)
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
+def without_leaks(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item, all columns unchanged."""
-    for items in item_blocks(benchmark, block_items):
+    for items in item_blocks(benchmark, block_bytes):
         docs = docs.where(~has_leak(LeakFinder([r.text for r in items]), "text"))
     return docs

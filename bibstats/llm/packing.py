@@ -15,9 +15,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Words in a sequence, and documents that a shard packs together.
+#: Words in a sequence, and documents and bytes of text that a shard packs together on average.
 SEQUENCE_WORDS = 1024
 SHARD_DOCS = 2000
+SHARD_BYTES = 16 << 20
 _WORD = re.compile(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*")
 
 
@@ -75,17 +76,23 @@ def best_fit(pieces: list[Piece], sources: list[int], clusters: list[int], capac
 
 
 def pack_documents(
-    docs: DataFrame, cluster: Column | None = None, capacity: int = SEQUENCE_WORDS, shard_docs: int = SHARD_DOCS
+    docs: DataFrame,
+    cluster: Column | None = None,
+    capacity: int = SEQUENCE_WORDS,
+    shard_docs: int = SHARD_DOCS,
+    shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """Sequences of at most ``capacity`` words: a row for each piece of a document.
 
     Columns: ``sequence_id``, ``slot`` (the piece's place in the sequence), ``doc_id``,
     ``piece`` (its number in the document), ``n_words`` and ``text``. ``cluster`` names a
-    document's group of duplicates; by default equal texts form one. Null sources count as
+    document's group of duplicates, such as the ``group_id`` of ``near_dup.near_duplicate_groups``;
+    by default equal texts form one. Null sources count as
     one source. A null or empty text is a piece without words. Every row of ``docs`` is
     packed, repeated ones too.
     """
-    n_shards = max(1, -(-docs.count() // shard_docs))
+    n_docs, n_bytes = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    n_shards = max(1, -(-n_docs // shard_docs), -(-n_bytes // shard_bytes))
     cluster = F.md5(F.coalesce("text", F.lit(""))) if cluster is None else cluster.cast("string")
     rows = docs.select(
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_shards)).alias("shard"),

@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from bibstats.llm.near_dup import near_duplicate_report
 from bibstats.llm.packing import best_fit, pack_documents, text_pieces
 
 
@@ -39,3 +41,23 @@ def test_sequences_are_filled(spark, medium_dir):
     packed = pack_documents(spark.read.parquet(f"{medium_dir}/documents.parquet"))
     total, used = packed.selectExpr("sum(n_words)", "1024 * count(DISTINCT sequence_id)").first()
     assert total / used > 0.8
+
+
+def test_near_copies_stay_apart_and_shards_are_bounded_by_bytes(spark):
+    rng = np.random.RandomState(3)
+    originals = [list(rng.choice([f"w{i}" for i in range(5000)], 60)) for _ in range(20)]
+    rows = []
+    for i in range(100):
+        words = originals[i % 20].copy()
+        words[rng.randint(60)] = f"new{i}"
+        rows.append((i, " ".join(words), f"s{i}"))
+    rows.append((100, "huge " * 300_000, "s100"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    grouped = docs.join(near_duplicate_report(docs), "doc_id")
+    packed = pack_documents(grouped, F.col("group_id"), shard_bytes=400_000).drop("text").collect()
+    held = defaultdict(list)
+    for r in packed:
+        held[r.sequence_id].append(r.doc_id % 20 if r.doc_id < 100 else -1)
+    assert sum(r.n_words for r in packed) == 100 * 60 + 300_000
+    assert all(max(Counter(h).values()) == 1 for h in held.values())
+    assert len({r.sequence_id >> 32 for r in packed}) > 1
