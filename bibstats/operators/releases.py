@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,3 +42,25 @@ def republished_works(pubs: DataFrame) -> DataFrame:
     keys = works.where("title_key != ''").distinct().groupBy("author", "title_key")
     found = keys.agg(F.count("pub_key").alias("n_keys"), F.array_sort(F.collect_list("pub_key")).alias("pub_keys"))
     return found.where("n_keys > 1")
+
+
+def changed_figures(old: DataFrame, new: DataFrame, measures: Sequence[str], tolerance: float = 1e-9) -> DataFrame:
+    """key, measure, old_value and new_value where two versions of a report differ.
+
+    The first column of the report is its key. A value is NULL where that version lacks the key;
+    values less than ``tolerance`` apart are equal.
+    """
+    key = old.columns[0]
+    before = old.select(key, F.struct(*measures).alias("before"))
+    both = before.join(new.select(key, F.struct(*measures).alias("after")), key, "full")
+    figures = [
+        F.struct(
+            F.lit(m).alias("measure"),
+            F.col(f"before.{m}").cast("double").alias("old_value"),
+            F.col(f"after.{m}").cast("double").alias("new_value"),
+        )
+        for m in measures
+    ]
+    rows = both.select(F.col(key).cast("string").alias("key"), F.inline(F.array(*figures)))
+    same = F.abs(F.col("old_value") - F.col("new_value")) < tolerance
+    return rows.where(~F.coalesce(same, F.lit(False)))

@@ -20,9 +20,11 @@ Output layout under the run's output folder::
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bibstats.operators import authors, histograms, releases
 from bibstats.operators.contributors import with_contributors
@@ -33,13 +35,15 @@ from bibstats.sources.tables import read_dump_lines, read_release_lines
 
 PUBLICATIONS = "publications"
 QUARANTINE = "quarantine"
-REPORTS = (
-    "team_size_histogram",
-    "authorship_scores",
-    "filtered_team_size_histogram",
-    "author_team_stats",
-    "filtered_author_team_stats",
-)
+#: The numbers of each report, in order; its first column is the key.
+MEASURES = {
+    "team_size_histogram": ("n_publications",),
+    "authorship_scores": ("score",),
+    "filtered_team_size_histogram": ("n_publications",),
+    "author_team_stats": ("min_size", "max_size", "mean_size", "median_size"),
+    "filtered_author_team_stats": ("min_size", "max_size", "mean_size", "median_size"),
+}
+REPORTS = tuple(MEASURES)
 
 
 def ingest_dump(lines: DataFrame, out_dir: str, mode: str = reports.DEFAULT_MODE) -> DataFrame:
@@ -91,6 +95,31 @@ def author_team_size_count_report(pubs: DataFrame) -> DataFrame:
     return authors.author_team_size_counts(with_contributors(pubs))
 
 
+def report_tables(pubs: DataFrame, years: Iterable[object] = YEARS, journals: Iterable[object] = JOURNALS) -> dict[str, DataFrame]:
+    """The five reports over parsed publications, by name."""
+    years, journals = list(years), list(journals)
+    return {
+        "team_size_histogram": team_size_report(pubs),
+        "authorship_scores": authorship_score_report(pubs),
+        "filtered_team_size_histogram": filtered_team_size_report(pubs, years, journals),
+        "author_team_stats": author_team_stats_report(pubs),
+        "filtered_author_team_stats": filtered_author_team_stats_report(pubs, years),
+    }
+
+
+def release_report_changes(
+    old: DataFrame, new: DataFrame, years: Iterable[object] = YEARS, journals: Iterable[object] = JOURNALS
+) -> DataFrame:
+    """report, key, measure, old_value and new_value of every figure that differs between two releases' publications."""
+    years, journals = list(years), list(journals)
+    before, after = report_tables(old, years, journals), report_tables(new, years, journals)
+    changes = [
+        releases.changed_figures(before[name], after[name], measures).select(F.lit(name).alias("report"), "*")
+        for name, measures in MEASURES.items()
+    ]
+    return reduce(DataFrame.unionByName, changes)
+
+
 def run_all_reports(
     lines: DataFrame,
     out_dir: str,
@@ -109,25 +138,17 @@ def run_all_reports(
         raise FileExistsError(f"output folder already exists: {out_dir}")
     years, journals = list(years), list(journals)
     pubs = ingest_dump(lines, out_dir, mode)
-    jobs: list[tuple[str, DataFrame, Callable[[DataFrame, str, str], None]]] = [
-        ("team_size_histogram", team_size_report(pubs), reports.write_histogram),
-        ("authorship_scores", authorship_score_report(pubs), reports.write_scores),
-        (
-            "filtered_team_size_histogram",
-            filtered_team_size_report(pubs, years, journals),
-            reports.write_histogram,
-        ),
-        ("author_team_stats", author_team_stats_report(pubs), reports.write_team_stats),
-        (
-            "filtered_author_team_stats",
-            filtered_author_team_stats_report(pubs, years),
-            reports.write_team_stats,
-        ),
-    ]
+    writers: dict[str, Callable[[DataFrame, str, str], None]] = {
+        "team_size_histogram": reports.write_histogram,
+        "authorship_scores": reports.write_scores,
+        "filtered_team_size_histogram": reports.write_histogram,
+        "author_team_stats": reports.write_team_stats,
+        "filtered_author_team_stats": reports.write_team_stats,
+    }
     manifest = []
-    for name, report, write in jobs:
+    for name, report in report_tables(pubs, years, journals).items():
         path = f"{out_dir}/{name}"
-        write(report, path, mode)
+        writers[name](report, path, mode)
         manifest.append((name, spark.read.text(path).count()))
     return spark.createDataFrame(manifest, "report string, n_rows bigint")
 
@@ -228,6 +249,12 @@ def dump_release_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return releases.release_changes(old, _release(spark, base_dir))
 
 
+def release_figure_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Figures of the five reports that the next release of the dump changes, to check before publishing it."""
+    old = ingest_dump(read_dump_lines(spark, base_dir), run_folder(spark, "old-release"))
+    return release_report_changes(old, _release(spark, base_dir))
+
+
 def republished_works(spark: SparkSession, base_dir: str) -> DataFrame:
     """Works that the next release of the dump lists under several keys."""
     return releases.republished_works(_release(spark, base_dir))

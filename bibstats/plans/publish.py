@@ -19,21 +19,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bibstats.plans.dump_jobs import REPORTS, run_all_reports
+from bibstats.plans.dump_jobs import MEASURES, REPORTS, run_all_reports
 from bibstats.plans.queries import JOURNALS, YEARS
 from bibstats.sources import reports
 from bibstats.sources.xml_files import read_xml_lines
 
 #: What to do when the output folder has published reports: refuse, publish new ones in their place, or keep them.
 MODES = ("error", "overwrite", "ignore")
-#: The numbers in the lines of each report, in order.
-MEASURES = {
-    "team_size_histogram": ("n_publications",),
-    "authorship_scores": ("score",),
-    "filtered_team_size_histogram": ("n_publications",),
-    "author_team_stats": ("min_size", "max_size", "mean_size", "median_size"),
-    "filtered_author_team_stats": ("min_size", "max_size", "mean_size", "median_size"),
-}
 
 
 def _publications_of(spark: SparkSession, output: str) -> list[str]:

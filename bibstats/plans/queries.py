@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bibstats.operators import authors, coauthors, contributors, graph, histograms, misspellings, model, sketches, spans, venues, versions
 from bibstats.session import checkpoint_root, run_folder
-from bibstats.sources import reports
+from bibstats.sources import by_year, reports
 from bibstats.sources.tables import read_publications, read_record_updates
 
 YEARS = ("1991", "1993")
@@ -34,6 +34,13 @@ def filtered_team_size_histogram(spark: SparkSession, base_dir: str) -> DataFram
     return histograms.filtered_team_size_histogram(_pubs(spark, base_dir), years=YEARS, journals=JOURNALS)
 
 
+def stored_year_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The pooled histogram of the configured years OR journals, from a table stored by year that is read in part."""
+    out = run_folder(spark, "publications-by-year")
+    by_year.write_by_year(read_publications(spark, base_dir), out)
+    return histograms.team_size_histogram(contributors.with_contributors(by_year.read_by_year(spark, out, YEARS, JOURNALS)))
+
+
 def month_filtered_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     """Team-size histogram over publications of the configured months."""
     return histograms.filtered_team_size_histogram(_pubs(spark, base_dir), months=MONTHS)
