@@ -12,7 +12,7 @@ import numpy as np
 from bibstats.llm.arrays import span_hashes
 
 #: Strings of at most so many names are not worth the passes over all buckets of a further recursion.
-SHORT = 1 << 12
+SHORT = 1 << 17
 
 
 def _spread(order: np.ndarray, symbols: np.ndarray, suffixes: np.ndarray, free: np.ndarray, step: int) -> None:
