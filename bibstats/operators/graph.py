@@ -10,7 +10,7 @@ member names, which has one edge per contributor position:
   (a name takes its label's label), so rounds grow with log of the diameter
   rather than with the diameter;
 * distance: breadth-first search, one round per hop (names to sets to names);
-* rank: power iteration where a set sums r(b)/W(b) over its members once and
+* rank: an iteration where a set sums r(b)/W(b) over its members once and
   every member takes that sum minus its own share, which equals the weighted
   sum over its co-authors without listing them.
 
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from bibstats.functions import normalize_name
 from bibstats.operators.authors import authorship_scores
 from bibstats.operators.contributors import with_contributors
-from bibstats.session import checkpoint_root, run_folder
+from bibstats.session import checkpoint_root, remove_folder, run_folder, shuffles_removed
 
 DAMPING = 0.85
 
@@ -150,59 +150,59 @@ def collaboration_distance(pubs: DataFrame, max_rounds: int = 10_000) -> DataFra
 # --------------------------------------------------------------------------- rank
 
 
-def coauthor_rank(
-    pubs: DataFrame, tol: float = 1e-11, max_rounds: int = 1000, checkpoint_every: int = 10
-) -> DataFrame:
+def coauthor_rank(pubs: DataFrame, tol: float = 1e-11, max_rounds: int = 1000) -> DataFrame:
     """author and rank, the stationary score of the weighted co-author random walk.
 
     With V names and W(b) the summed edge weight of b, rank solves
     r(a) = (1 - d)/V + d (sum_b r(b) w(b, a)/W(b) + sum over isolated b of r(b)/V).
-    Iterates until the L1 change of a round is below ``tol``.
-
-    Each round reads the previous ranks once: members join their rank, a
-    window over each (bounded) name set sums its members' shares, and one
-    aggregate per name gives the new rank. The isolated names' mass is a
-    scalar carried to the next round as a literal. Rounds are persisted and
-    every ``checkpoint_every``-th one is checkpointed, so a lost executor
-    recomputes at most that many rounds.
+    Iterates until one more step of the walk changes the ranks by less than ``tol`` in all.
+
+    Isolated names all have the same rank, the constant part of the equation, so only the
+    others are iterated. The walk goes both ways along every edge, so its eigenvalues are real
+    and Chebyshev's weights apply: each round moves on from the last two, which takes about a
+    third of the rounds of a plain power iteration.
+
+    Names are numbered once, and rounds move numbers only: the members' shares go to the name
+    sets and back. Each round writes its ranks to a folder, so that plans stay one round deep.
+    That of the last round and the round's shuffle files are then removed, so the disk holds
+    one round however many there are.
     """
-    members = _stage(memberships(name_sets(pubs)))
+    spark = pubs.sparkSession
+    sets = memberships(name_sets(pubs))
     # W(a) = sum over sets holding a of n_rows * (size - 1); isolated names have W = 0.
-    weight = _stage(
-        members.groupBy("author").agg(F.sum(F.col("n_rows") * (F.col("size") - 1)).cast("double").alias("w"))
-    )
-    n_nodes = weight.count()
-    rank = weight.select("author", "w", F.lit(1.0 / n_nodes).alias("r"))
-    dangling = rank.agg(F.sum(F.when(F.col("w") == 0, F.col("r")).otherwise(F.lit(0.0)))).first()[0] or 0.0
-    members = members.select("set_id", "n_rows", "author")
-    held = None
-    for i in range(max_rounds):
-        share = F.when(F.col("w") > 0, F.col("r") / F.col("w")).otherwise(F.lit(0.0))
-        m = (
-            members.join(rank, "author")
-            .withColumn("share", share)
-            .withColumn("set_share", F.sum("share").over(Window.partitionBy("set_id")))
-        )
-        const = (1.0 - DAMPING) / n_nodes + DAMPING * dangling / n_nodes
-        new = m.groupBy("author").agg(
-            F.max("w").alias("w"),
-            F.max("r").alias("old"),
-            (
-                F.lit(const)
-                + F.lit(DAMPING) * F.sum(F.col("n_rows") * (F.col("set_share") - F.col("share")))
-            ).alias("r"),
-        )
-        new = _stage(new) if (i + 1) % checkpoint_every == 0 else new.persist(StorageLevel.MEMORY_AND_DISK)
-        delta, dangling = new.agg(
-            F.sum(F.abs(F.col("r") - F.col("old"))),
-            F.sum(F.when(F.col("w") == 0, F.col("r")).otherwise(F.lit(0.0))),
-        ).first()
-        if held is not None:
-            held.unpersist()
-        held = new
-        rank = new.select("author", "w", "r")
-        if delta < tol:
-            break
-    else:
-        raise RuntimeError(f"ranks did not settle in {max_rounds} rounds")
-    return rank.select("author", F.col("r").alias("rank"))
+    weight = sets.groupBy("author").agg(F.sum(F.col("n_rows") * (F.col("size") - 1)).cast("double").alias("w"))
+    names = _stage(weight.withColumn("id", F.monotonically_increasing_id()))
+    n_nodes, n_linked = names.agg(F.count(F.lit(1)), F.count_if(F.col("w") > 0)).first()
+    if n_nodes == 0:
+        return names.select("author", F.col("w").alias("rank"))
+    const = (1.0 - DAMPING) / (n_nodes - DAMPING * (n_nodes - n_linked))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    members = sets.where("size > 1").join(names.hint("merge"), "author").select("set_id", "n_rows", "id")
+    members = members.repartition(parts, "id").persist(StorageLevel.MEMORY_AND_DISK)
+    start = F.lit(1.0 / n_nodes)
+    rank = names.where("w > 0").select("id", "w", start.alias("old"), start.alias("r"))
+    folder, pull = run_folder(spark, "ranks"), 1.0
+    with shuffles_removed(spark):
+        for i in range(max_rounds):
+            shares = members.join(rank.select("id", (F.col("r") / F.col("w")).alias("share")), "id")
+            others = F.sum("share").over(Window.partitionBy("set_id")) - F.col("share")
+            walked = shares.select("id", (F.col("n_rows") * others).alias("part")).groupBy("id").agg(F.sum("part").alias("part"))
+            step = F.lit(const) + F.lit(DAMPING) * F.col("part")
+            new = rank.join(walked, "id").select(
+                "id",
+                "w",
+                F.col("r").alias("old"),
+                (F.col("old") + F.lit(pull) * (step - F.col("old"))).alias("r"),
+                F.abs(step - F.col("r")).alias("change"),
+            )
+            new.write.parquet(f"{folder}/{i}")
+            rank = spark.read.schema(new.schema).parquet(f"{folder}/{i}")
+            if i > 0:
+                remove_folder(spark, f"{folder}/{i - 1}")
+            if (rank.agg(F.sum("change")).first()[0] or 0.0) < tol:
+                break
+            pull = 1.0 / (1.0 - DAMPING**2 * pull / (2.0 if i == 0 else 4.0))
+        else:
+            raise RuntimeError(f"ranks did not settle in {max_rounds} rounds")
+    members.unpersist()
+    return names.join(rank.select("id", "r").hint("merge"), "id", "left").select("author", F.coalesce("r", F.lit(const)).alias("rank"))

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict, deque
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from bibstats.functions import normalize_name
-from bibstats.operators import contributors
+from bibstats.operators import contributors, graph
 from bibstats.plans import queries as q
+from bibstats.session import checkpoint_root
 from bibstats.sources.tables import read_publications
 
 
@@ -96,3 +98,11 @@ def test_rank(spark, small_dir, network):
     assert abs(sum(got.values()) - 1.0) < 1e-9
     for a in order:
         assert abs(got[a] - r[idx[a]]) < 1e-9, a
+
+
+def test_rank_settles_in_few_rounds_and_keeps_one_on_disk(spark, small_dir):
+    pubs = contributors.with_contributors(read_publications(spark, small_dir))
+    earlier = set(Path(checkpoint_root(spark).removeprefix("file:")).glob("ranks-*"))
+    assert graph.coauthor_rank(pubs, max_rounds=70).count() > 0
+    (folder,) = set(Path(checkpoint_root(spark).removeprefix("file:")).glob("ranks-*")) - earlier
+    assert len(list(folder.iterdir())) == 1
