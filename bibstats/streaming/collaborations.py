@@ -42,7 +42,7 @@ def new_collaborations(
     Read the result with :func:`read_new_collaborations`. Later versions and deletes take no pair back.
     """
     if not path_exists(feed.sparkSession, f"{folder}/known/_SUCCESS"):
-        coauthor_edges(with_contributors(publications)).distinct().write.mode("overwrite").parquet(f"{folder}/known")
+        coauthor_edges(with_contributors(publications)).select(*_PAIR).distinct().write.mode("overwrite").parquet(f"{folder}/known")
     upserts = with_contributors(feed.where("op = 'upsert'")).select("changed_at", "contributors")
     return (
         upserts.writeStream.option("checkpointLocation", checkpoint)
