@@ -38,11 +38,12 @@ def new_collaborations(
 ) -> StreamingQuery:
     """Report pairs of authors whom an upsert links and no row of ``publications`` does, as changes arrive.
 
-    ``publications`` is the state before the feed; its pairs are written once, at the first start.
+    ``publications`` is the state before the feed; its pairs are written once, at the first start,
+    and may repeat there: a repeated pair takes little room in a file, and telling them apart would move them all.
     Read the result with :func:`read_new_collaborations`. Later versions and deletes take no pair back.
     """
     if not path_exists(feed.sparkSession, f"{folder}/known/_SUCCESS"):
-        coauthor_edges(with_contributors(publications)).select(*_PAIR).distinct().write.mode("overwrite").parquet(f"{folder}/known")
+        coauthor_edges(with_contributors(publications)).select(*_PAIR).write.mode("overwrite").parquet(f"{folder}/known")
     upserts = with_contributors(feed.where("op = 'upsert'")).select("changed_at", "contributors")
     return (
         upserts.writeStream.option("checkpointLocation", checkpoint)

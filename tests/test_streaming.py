@@ -143,6 +143,9 @@ def test_new_collaborations_are_reported_once(spark, odd_dir, tmp_path, reverse)
     pairs = collaborations.read_new_collaborations(spark, f"{out}/pairs")
     assert diff(pairs, odd_dir, reference_sql("stream_new_collaborations")) is None
     assert pairs.count() > 0
+    # Known pairs are written where they are listed, without a shuffle that would tell repeated ones apart.
+    known = spark.read.parquet(f"{out}/pairs/known")
+    assert known.count() > known.distinct().count()
 
 
 def test_a_batch_that_fails_midway_loses_no_key(spark, odd_dir, tmp_path, monkeypatch):
