@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
+import pyarrow as pa
 import pytest
 
+from bibstats.sources import framing
 from bibstats.sources.tables import read_dump_lines
 from bibstats.sources.xml_files import read_xml_lines
 
@@ -30,3 +34,29 @@ def test_encoding(spark, tmp_path):
     (tmp_path / "dump.xml").write_bytes("<author>Jörg Åström</author>\n\nß".encode("latin-1"))
     rows = read_xml_lines(spark, str(tmp_path / "dump.xml"), "ISO-8859-1").collect()
     assert sorted((r.line_no, r.text) for r in rows) == [(1, "<author>Jörg Åström</author>"), (2, ""), (3, "ß")]
+
+
+def test_lines_are_numbered_where_they_lie(spark, tmp_path):
+    (tmp_path / "dump.xml").write_text("<dblp>\n</dblp>")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # No table counts as small, as with large files.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = read_xml_lines(spark, str(tmp_path))
+        assert "BroadcastHashJoin" in lines._jdf.queryExecution().toString()
+        assert sorted((r.line_no, r.text) for r in lines.collect()) == [(1, "<dblp>"), (2, "</dblp>")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_a_long_file_is_cut_in_pieces_that_take_little_memory():
+    # Made-up records, 6 MB of them.
+    lines = ['<article key="a">' + "x" * 973 + "</article>"] * 6000
+    batch = pa.record_batch({"file_name": ["f"] * 6000, "line_no": range(1, 6001), "text": lines})
+    tracemalloc.start()
+    try:
+        n_records = sum(rows.num_rows - 1 for rows in framing._cut(framing.STRETCH_LINES, ("article",))(batch.slice(i, 500) for i in range(0, 6000, 500)))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert n_records == 6000 and peak < 12e6
